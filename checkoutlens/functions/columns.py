@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,10 @@ def digits(col) -> Column:
 
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with each column of the one-row ``one_row`` added as a scalar
+    subquery.  Spark evaluates the row once, merges subqueries over the same
+    plan, and inlines the values: no join, whatever the size of ``df``."""
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})

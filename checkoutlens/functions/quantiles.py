@@ -26,6 +26,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from checkoutlens.functions.columns import with_scalars
+
 SKETCH_ACCURACY = 100_000
 # Bracket half-width, as a fraction of the group, around each target rank.
 # The sketch guarantees a rank error of at most n / accuracy; ten times that
@@ -78,7 +80,7 @@ def percentiles(
         ]
     brackets = stats.select(*by, "_n", *bracket_cols)
 
-    joined = vals.crossJoin(F.broadcast(brackets)) if not by else vals.join(F.broadcast(brackets), by)
+    joined = with_scalars(vals, brackets) if not by else vals.join(F.broadcast(brackets), by)
     aggs = [F.first("_n").alias("_n")]
     for j in range(len(names)):
         lo, hi = F.col(f"_lo{j}"), F.col(f"_hi{j}")

@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from checkoutlens.functions.columns import with_scalars
 from checkoutlens.functions.text import normalize_string_columns
 
 GUEST = "guest"
@@ -99,7 +100,7 @@ def table_profile(name: str, raw: DataFrame, clean: DataFrame) -> DataFrame:
     )
     clean_stats = clean.agg(F.count(F.lit(1)).alias("rows"), null_cells.alias("null_cells"))
     raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    return raw_rows.crossJoin(clean_stats).select(
+    return with_scalars(raw_rows, clean_stats).select(
         F.lit(name).alias("table"),
         (F.col("raw_rows") - F.col("rows")).alias("duplicates_removed"),
         F.col("rows"),

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from checkoutlens.functions.columns import safe_div
+from checkoutlens.functions.columns import safe_div, with_scalars
 from checkoutlens.operators.marts import FUNNEL_STEPS
 
 CELL_KEYS = ("device", "channel", "variant")
@@ -50,7 +50,7 @@ def segment_heatmap(sessions: DataFrame, overall_significant: DataFrame, control
             "rpes_diff": F.when(is_b, safe_div(F.col("rpes"), a_rpes) - 1.0),
         }
     )
-    return df.crossJoin(F.broadcast(overall_significant.select("overall_significant").limit(1))).select(
+    return with_scalars(df, overall_significant.select("overall_significant")).select(
         "device", "channel", "variant", "sessions", "cvr", "rpes", "cvr_diff", "rpes_diff", "overall_significant"
     )
 

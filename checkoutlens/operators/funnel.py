@@ -193,12 +193,11 @@ def speed_penalty(sessions: DataFrame, arms=("a", "b")) -> DataFrame:
     """B's median seconds to purchase minus A's, and B over A minus one."""
     rows = sessions.where(F.col("variant").isin(*arms))
     med = percentiles(rows, "time_to_purchase_sec", {"m": 0.5}, ["variant"])
-    one = sessions.sparkSession.range(1)
     wide = med.agg(
         F.max(F.when(F.col("variant") == arms[0], F.col("m"))).alias("median_a"),
         F.max(F.when(F.col("variant") == arms[1], F.col("m"))).alias("median_b"),
     )
-    return one.crossJoin(wide).select(
+    return wide.select(
         "median_a",
         "median_b",
         (F.col("median_b") - F.col("median_a")).alias("penalty_sec"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from checkoutlens.functions.columns import sum0
+from checkoutlens.functions.columns import sum0, with_scalars
 
 DEFAULT_MARGIN = 0.15
 BAND = 0.05
@@ -40,7 +40,7 @@ def impact_scenarios(baseline: DataFrame, scorecard: DataFrame, band: float = BA
     spark = scorecard.sparkSession
     names = spark.createDataFrame([(i, s, m) for i, (s, m) in enumerate(scenarios)], "_i int, scenario string, metric string")
     lifts = names.join(scorecard.select("metric", "lift"), "metric", "left")
-    df = lifts.crossJoin(F.broadcast(baseline)).withColumn("lift", F.round(F.col("lift"), 4))
+    df = with_scalars(lifts, baseline).withColumn("lift", F.round(F.col("lift"), 4))
     low, high = F.col("lift") - band, F.col("lift") + band
     return df.orderBy("_i").select(
         "scenario",
@@ -71,13 +71,16 @@ def seasonal_projection(weekly: DataFrame, scenarios: DataFrame, label: str = "V
         F.count(F.lit(1)).alias("_k"),
     )
     sc = scenarios.select(F.concat(F.lit("Projected ("), F.col("scenario"), F.lit(")")).alias("series"), "lift")
-    bridge = last.where(F.col("_last_week").isNotNull()).crossJoin(sc).select(
-        "series", F.col("_last_week").alias("week"), F.col("_last_rev").alias("net_revenue")
-    )
-    steps = recent.crossJoin(F.broadcast(last)).withColumn("_i", F.col("_k") - F.col("_back") + 1)
-    projected = steps.crossJoin(F.broadcast(sc)).select(
+    # The scenarios are a handful of rows: carried as one array, each history
+    # row is replayed once per scenario by exploding it.
+    sc_list = sc.agg(F.collect_list(F.struct("series", "lift")).alias("_sc"))
+    bridge = with_scalars(last, sc_list).where(F.col("_last_week").isNotNull()).select(
+        F.col("_last_week").alias("week"), F.col("_last_rev").alias("net_revenue"), F.inline("_sc")
+    ).select("series", "week", "net_revenue")
+    steps = with_scalars(with_scalars(recent, last), sc_list).withColumn("_i", F.col("_k") - F.col("_back") + 1)
+    projected = steps.select("_last_week", "_i", F.col("net_revenue").alias("_rev"), F.inline("_sc")).select(
         "series",
         F.date_add(F.col("_last_week"), (F.col("_i") * 7).cast("int")).alias("week"),
-        (F.col("net_revenue") * (F.lit(1.0) + F.col("lift"))).alias("net_revenue"),
+        (F.col("_rev") * (F.lit(1.0) + F.col("lift"))).alias("net_revenue"),
     )
     return history.unionByName(bridge).unionByName(projected)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from checkoutlens.functions.columns import sum0
+from checkoutlens.functions.columns import sum0, with_scalars
 from checkoutlens.functions.quantiles import percentiles
 from checkoutlens.sources.schemas import DIM_USERS, FACT_ORDERS, FACT_SESSIONS, conform
 
@@ -56,8 +56,12 @@ def session_revenue(capped_orders: DataFrame) -> DataFrame:
 def fact_sessions(sessions: DataFrame, events: DataFrame, capped_orders: DataFrame) -> DataFrame:
     """Session mart: one row per cleaned visit row with funnel flags, seconds to
     each step, duration and the visit's capped order amounts (0 without orders)."""
-    times = session_step_times(events)
-    revenue = session_revenue(capped_orders)
+    return assemble_fact_sessions(sessions, session_step_times(events), session_revenue(capped_orders))
+
+
+def assemble_fact_sessions(sessions: DataFrame, times: DataFrame, revenue: DataFrame) -> DataFrame:
+    """The session mart from cleaned visits, per-visit step times (as
+    ``session_step_times`` returns them) and per-visit capped revenue."""
     df = sessions.withColumnRenamed("session_start_ts", "start_ts").join(times, "session_id", "left")
     start = F.col("start_ts")
     secs = {
@@ -173,7 +177,7 @@ def assign_value_bands(users: DataFrame, revenue: str) -> DataFrame:
         .when(r <= F.col("e2"), F.lit("medium"))
         .otherwise(F.lit("high"))
     )
-    return users.crossJoin(F.broadcast(edges)).withColumn("user_value_band", band).drop("e1", "e2")
+    return with_scalars(users, edges).withColumn("user_value_band", band).drop("e1", "e2")
 
 
 def dim_users(shoppers: DataFrame, sessions_mart: DataFrame, orders_mart: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from checkoutlens.functions.columns import with_scalars
 from checkoutlens.functions.quantiles import percentiles
 from checkoutlens.operators.experiment import ARM_B, CONTINUOUS, MIN_ARM_SIZE, RATE, arm_stats, arm_test
 
@@ -43,7 +44,7 @@ def segment_sizes(master: DataFrame, dims=DEEP_DIVE_DIMENSIONS) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("sessions")
     )
     threshold = percentiles(sizes, "sessions", {"threshold": 0.5}).select("threshold")
-    return sizes.crossJoin(F.broadcast(threshold))
+    return with_scalars(sizes, threshold)
 
 
 def segment_deep_dive(master: DataFrame, dims=DEEP_DIVE_DIMENSIONS) -> DataFrame:
@@ -77,7 +78,7 @@ def segment_deep_dive(master: DataFrame, dims=DEEP_DIVE_DIMENSIONS) -> DataFrame
     # The aggregate holds every segment, so its sizes give the same pooled
     # threshold as segment_sizes without another pass over the sessions.
     threshold = percentiles(wide, "sessions", {"threshold": 0.5}).select("threshold")
-    kept = wide.crossJoin(F.broadcast(threshold)).where(
+    kept = with_scalars(wide, threshold).where(
         (F.col("sessions") >= F.col("threshold"))
         & (F.col("_lab_min") != F.col("_lab_max"))
         & (F.col("_hp_min") != F.col("_hp_max"))
