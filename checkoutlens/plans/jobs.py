@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkoutlens.operators import cleaning, dashboard, experiment, funnel, impact, kpis, marts, outliers, segments
+from checkoutlens.operators import cleaning, dashboard, experiment, funnel, impact, kpis, marts, outliers, pages, segments
 from checkoutlens.plans.pipeline import ShopPipeline, checkpoint_root
 from checkoutlens.sources import marts_io
 from checkoutlens.sources.raw import read_raw_table
@@ -303,3 +303,21 @@ def seasonal_projection(spark, data_dir):
     return impact.seasonal_projection(kpis.weekly_kpis(m), scen)
 
 
+
+
+# -------------------------------------------------------------------- pages
+def executive_summary(spark, data_dir, decision: str = "ITERATE", recommendation: str = ""):
+    return pages.executive_summary(_p(spark, data_dir).master, decision, recommendation)
+
+
+def experiment_deep_dive(spark, data_dir, members=pages.PAGE_MEMBERS):
+    return pages.experiment_deep_dive(_p(spark, data_dir).master, members)
+
+
+def funnel_dashboard(spark, data_dir):
+    sessions = _p(spark, data_dir).fact_sessions
+    return pages.funnel_dashboard(dashboard.funnel_extract(sessions), sessions)
+
+
+def segment_explorer(spark, data_dir, members=pages.PAGE_MEMBERS):
+    return pages.segment_explorer(_p(spark, data_dir).master, members)
