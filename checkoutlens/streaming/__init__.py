@@ -1 +1 @@
-"""Structured Streaming jobs that keep funnel counts and the session mart current."""
+"""Structured Streaming jobs: funnel counts and the upserting session mart."""
