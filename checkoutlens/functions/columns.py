@@ -30,6 +30,12 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def as_column(x) -> Column:
+    """A Column, or a SQL expression string parsed into one.  Module-level
+    defaults are kept as SQL text so importing them needs no Spark session."""
+    return F.expr(x) if isinstance(x, str) else x
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """``df`` with each column of the one-row ``one_row`` added as a scalar
     subquery.  Spark evaluates the row once, merges subqueries over the same

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from checkoutlens.functions.columns import as_column
 from checkoutlens.functions.quantiles import percentiles
 from checkoutlens.functions.stats import (
     Z_975,
@@ -34,11 +35,11 @@ SUMMARY_METRICS = (
     "net_amount", "gross_amount", "time_to_checkout_sec", "time_to_purchase_sec",
 )
 
-# The three headline tests: name, value expression, kind.
+# The three headline tests: name, value expression (SQL), kind.
 SCORECARD_METRICS = (
-    ("Session CVR", F.col("has_purchase"), RATE),
-    ("Revenue Per Session (RPES)", F.col("net_amount"), CONTINUOUS),
-    ("Checkout-to-Purchase", F.when(F.col("has_begin_checkout") == 1, F.col("has_purchase")), RATE),
+    ("Session CVR", "has_purchase", RATE),
+    ("Revenue Per Session (RPES)", "net_amount", CONTINUOUS),
+    ("Checkout-to-Purchase", "CASE WHEN has_begin_checkout = 1 THEN has_purchase END", RATE),
 )
 
 
@@ -64,7 +65,7 @@ def arm_stats(
     aggs = [agg.alias(name) for name, agg in extra.items()]
     for i, (_, value, _) in enumerate(metrics):
         for tag, arm in zip(("a", "b"), arms):
-            x = _arm_value(value, arm, variant)
+            x = _arm_value(as_column(value), arm, variant)
             aggs += [
                 F.count(x).alias(f"m{i}_n_{tag}"),
                 F.sum(x).alias(f"m{i}_s_{tag}"),

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from checkoutlens.functions.columns import safe_div, sum0
+from checkoutlens.functions.columns import as_column, safe_div, sum0
 from checkoutlens.functions.quantiles import approx_percentiles, percentiles
 
 LABELS = ("Baseline", "Variant A", "Variant B")
@@ -84,14 +84,19 @@ def variant_kpis(master: DataFrame) -> DataFrame:
     return kpi_rates(kpi_totals(master, ["variant_label"])).select("variant_label", *KPI_COLUMNS)
 
 
+# Measures of the supporting table, as SQL over the per-label totals and rates;
+# a ratio is null when its denominator is 0.
 SCORECARD_MEASURES = (
-    ("AOV", F.col("aov")),
-    ("Funnel Efficiency", safe_div(F.col("total_checkouts"), F.col("total_carts"))),
-    ("Payment Failure Rate", safe_div(F.col("total_payment_attempts") - F.col("total_purchases"), F.col("total_payment_attempts"))),
-    ("Gross Margin", F.col("gross_margin")),
-    ("Discount Rate", safe_div(F.col("total_discount"), F.col("gross_revenue"))),
-    ("Median Time to Purchase", F.col("median_time")),
-    ("Repeat Purchase Rate", safe_div(F.col("repeat_distinct_users"), F.col("total_users"))),
+    ("AOV", "aov"),
+    ("Funnel Efficiency", "try_divide(CAST(total_checkouts AS DOUBLE), CAST(total_carts AS DOUBLE))"),
+    (
+        "Payment Failure Rate",
+        "try_divide(CAST(total_payment_attempts - total_purchases AS DOUBLE), CAST(total_payment_attempts AS DOUBLE))",
+    ),
+    ("Gross Margin", "gross_margin"),
+    ("Discount Rate", "try_divide(CAST(total_discount AS DOUBLE), CAST(gross_revenue AS DOUBLE))"),
+    ("Median Time to Purchase", "median_time"),
+    ("Repeat Purchase Rate", "try_divide(CAST(repeat_distinct_users AS DOUBLE), CAST(total_users AS DOUBLE))"),
 )
 
 
@@ -103,7 +108,7 @@ def kpi_scorecard(master: DataFrame, labels: Sequence[str] = LABELS) -> DataFram
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(i).alias("_i"), F.lit(name).alias("measure"), expr.cast("double").alias("_v"))
+                    F.struct(F.lit(i).alias("_i"), F.lit(name).alias("measure"), as_column(expr).cast("double").alias("_v"))
                     for i, (name, expr) in enumerate(SCORECARD_MEASURES)
                 ]
             )

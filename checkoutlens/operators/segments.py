@@ -12,29 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from checkoutlens.functions.columns import with_scalars
+from checkoutlens.functions.columns import as_column, with_scalars
 from checkoutlens.functions.quantiles import percentiles
 from checkoutlens.operators.experiment import ARM_B, CONTINUOUS, MIN_ARM_SIZE, RATE, arm_stats, arm_test
 
 # Dimensions of the segment deep dive: display name and value expression.
 DEEP_DIVE_DIMENSIONS = (
-    ("Device x Channel", F.concat(F.col("device"), F.lit(" x "), F.col("channel"))),
-    ("User Type", F.col("is_new_user").cast("string")),
-    ("City Tier", F.col("city_tier").cast("string")),
-    ("User Segment", F.col("segment")),
-    ("Product Category", F.col("top_category")),
+    ("Device x Channel", "concat(device, ' x ', channel)"),
+    ("User Type", "CAST(is_new_user AS STRING)"),
+    ("City Tier", "CAST(city_tier AS STRING)"),
+    ("User Segment", "segment"),
+    ("Product Category", "top_category"),
 )
 # Dimensions of the heterogeneous-effect check.
 HTE_DIMENSIONS = (
-    ("Channel", F.col("channel")),
-    ("User Type", F.col("is_new_user").cast("string")),
-    ("City Tier", F.col("city_tier").cast("string")),
+    ("Channel", "channel"),
+    ("User Type", "CAST(is_new_user AS STRING)"),
+    ("City Tier", "CAST(city_tier AS STRING)"),
 )
 
 
 def expand_segments(df: DataFrame, dims: Sequence[tuple[str, Column]], keep: Sequence[str]) -> DataFrame:
     """One row per input row and dimension with a non-null value."""
-    structs = [F.struct(F.lit(name).alias("dimension"), expr.cast("string").alias("segment")) for name, expr in dims]
+    structs = [F.struct(F.lit(name).alias("dimension"), as_column(expr).cast("string").alias("segment")) for name, expr in dims]
     return df.select(*keep, F.inline(F.array(*structs))).where(F.col("segment").isNotNull())
 
 
