@@ -1,10 +1,11 @@
 """Raw tables -> cleaned tables -> capped orders -> marts -> wide session table.
 
 ``ShopPipeline`` builds each stage lazily once and hands the same DataFrame to
-every consumer, so one Spark plan serves a whole job.  ``materialize`` cuts
-the lineage of a stage that many passes read (the wide session table) by
-writing it as Parquet under the session's checkpoint folder; later scans read
-only the columns they need.
+every consumer.  ``materialize`` cuts the lineage of a stage that later
+stages read more than once (capped orders, the three marts, the wide session
+table) by writing it as Parquet under the session's checkpoint folder; later
+scans read only the columns they need, and a lost executor costs a re-read of
+the written stage instead of a recompute from the raw tables.
 """
 
 from __future__ import annotations
@@ -62,19 +63,26 @@ class ShopPipeline:
 
     @cached_property
     def capped_orders(self) -> DataFrame:
-        return outliers.flag_and_cap(self.clean["shop_orders"], self.fences)
+        return self._stage(outliers.flag_and_cap(self.clean["shop_orders"], self.fences), "capped-orders")
 
     @cached_property
     def fact_sessions(self) -> DataFrame:
-        return marts.fact_sessions(self.clean["web_sessions"], self.clean["session_events"], self.capped_orders)
+        df = marts.fact_sessions(self.clean["web_sessions"], self.clean["session_events"], self.capped_orders)
+        return self._stage(df, "fact-sessions")
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return marts.fact_orders(self.capped_orders, self.clean["order_items"], self.clean["products"])
+        df = marts.fact_orders(self.capped_orders, self.clean["order_items"], self.clean["products"])
+        return self._stage(df, "fact-orders")
 
     @cached_property
     def dim_users(self) -> DataFrame:
-        return marts.dim_users(self.clean["shoppers"], self.fact_sessions, self.fact_orders)
+        return self._stage(marts.dim_users(self.clean["shoppers"], self.fact_sessions, self.fact_orders), "dim-users")
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """A mart read by several later stages is written once, so the
+        percentile passes beneath it (fences, value bands) run once."""
+        return materialize(df, name) if self.materialize_master else df
 
     @cached_property
     def master(self) -> DataFrame:
