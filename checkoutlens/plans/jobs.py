@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkoutlens.operators import cleaning, dashboard, experiment, funnel, impact, kpis, marts, outliers, pages, segments
-from checkoutlens.plans.pipeline import ShopPipeline, checkpoint_root
+from checkoutlens.plans.pipeline import ShopPipeline, checkpoint_root, materialize
 from checkoutlens.sources import marts_io
 from checkoutlens.sources.raw import read_raw_table
 from checkoutlens.sources.schemas import RAW_TABLES
@@ -114,11 +114,17 @@ def raw_to_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     earlier copies.  Returns the written row count of each mart."""
     out_dir = out_dir or _run_folder(spark, "marts")
     p = ShopPipeline(spark, data_dir, materialize_master=False)
-    marts_io.write_marts(
-        {"fact_sessions": p.fact_sessions, "fact_orders": p.fact_orders, "dim_users_enriched": p.dim_users},
-        out_dir,
-        fmt,
-    )
+    # Capped orders feed both facts: write them once.  The user dimension is
+    # built from the written facts, so no mart is computed twice.
+    capped = materialize(p.capped_orders, "capped-orders")
+    facts = {
+        "fact_sessions": marts.fact_sessions(p.clean["web_sessions"], p.clean["session_events"], capped),
+        "fact_orders": marts.fact_orders(capped, p.clean["order_items"], p.clean["products"]),
+    }
+    marts_io.write_marts(facts, out_dir, fmt)
+    written = {name: marts_io.read_mart(spark, out_dir, name, fmt) for name in facts}
+    users = marts.dim_users(p.clean["shoppers"], written["fact_sessions"], written["fact_orders"])
+    marts_io.write_marts({"dim_users_enriched": users}, out_dir, fmt)
     return marts_io.mart_row_counts(spark, out_dir, fmt)
 
 

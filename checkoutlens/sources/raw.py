@@ -48,11 +48,11 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_products_json(spark: SparkSession, path: str) -> DataFrame:
-    """The product catalogue from one JSON array document or from JSON Lines."""
+    """The product catalogue from one JSON document (an array of records, or
+    one record spread over lines) or from JSON Lines.  The first non-blank
+    line tells them apart: a document starts with '[' or with a lone '{'."""
     schema = RAW_SCHEMAS["products"]
-    try:
-        df = spark.read.schema(schema).json(path, multiLine=True)
-        df.limit(1).collect()
-        return df
-    except Exception:
-        return spark.read.schema(schema).json(path)
+    first = spark.read.text(path).where(F.trim("value") != "").limit(1).collect()
+    head = first[0].value.strip() if first else ""
+    document = head.startswith("[") or head == "{"
+    return spark.read.schema(schema).json(path, multiLine=document)
