@@ -36,6 +36,18 @@ def as_column(x) -> Column:
     return F.expr(x) if isinstance(x, str) else x
 
 
+def inline_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with each column of the one-row ``one_row`` added as a typed
+    literal.  The row is computed once, here, so every later action on ``df``
+    (a count, a write, a join) reuses it instead of re-running the plan that
+    produced it.  One row of scalars is bounded, whatever the data size."""
+    rows = one_row.limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError("inline_scalars needs a DataFrame of at most one row")
+    values = rows[0].asDict() if rows else {}
+    return df.withColumns({f.name: F.lit(values.get(f.name)).cast(f.dataType) for f in one_row.schema.fields})
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """``df`` with each column of the one-row ``one_row`` added as a scalar
     subquery.  Spark evaluates the row once, merges subqueries over the same

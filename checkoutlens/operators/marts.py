@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from checkoutlens.functions.columns import sum0, with_scalars
+from checkoutlens.functions.columns import inline_scalars, sum0
 from checkoutlens.functions.quantiles import percentiles
+from checkoutlens.functions.text import normalize_string_columns
 from checkoutlens.sources.schemas import DIM_USERS, FACT_ORDERS, FACT_SESSIONS, conform
 
 FUNNEL_STEPS = ("product_view", "add_to_cart", "begin_checkout", "payment_attempt", "purchase")
@@ -29,6 +30,13 @@ STEP_TIME_COLUMNS = {
 VALUE_BANDS = ("no_spend", "low", "medium", "high")
 
 
+def step_events(raw_events: DataFrame) -> DataFrame:
+    """Raw tracked actions reduced to what the session mart reads (visit,
+    step, time), text normalized as cleaning does; exact copies are left in,
+    since first and last times ignore them."""
+    return normalize_string_columns(raw_events.select("session_id", "event_type", "event_ts"))
+
+
 def session_step_times(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     """Per visit with a timed action: first time of each step and time of the last action.
 
@@ -177,7 +185,7 @@ def assign_value_bands(users: DataFrame, revenue: str) -> DataFrame:
         .when(r <= F.col("e2"), F.lit("medium"))
         .otherwise(F.lit("high"))
     )
-    return with_scalars(users, edges).withColumn("user_value_band", band).drop("e1", "e2")
+    return inline_scalars(users, edges).withColumn("user_value_band", band).drop("e1", "e2")
 
 
 def dim_users(shoppers: DataFrame, sessions_mart: DataFrame, orders_mart: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from checkoutlens.functions.columns import with_scalars
+from checkoutlens.functions.columns import inline_scalars
 from checkoutlens.functions.quantiles import approx_percentiles, percentiles
 
 AMOUNT_COLUMNS = ("net_amount", "gross_amount", "discount_amount")
@@ -66,7 +66,7 @@ def flag_and_cap(
     nulls never count), then clip each column into its own fences.  Every row
     is kept and a null amount stays null."""
     row = _fence_row(fences, cols)
-    joined = with_scalars(df, row)
+    joined = inline_scalars(df, row)
     outside = [
         (F.col(c) < F.col(f"{c}_lo")) | (F.col(c) > F.col(f"{c}_hi")) for c in cols
     ]

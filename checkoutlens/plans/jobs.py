@@ -69,7 +69,7 @@ def capping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------------- marts
 def session_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.session_step_times(_p(spark, data_dir).clean["session_events"])
+    return marts.session_step_times(_p(spark, data_dir).mart_events)
 
 
 def build_fact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def raw_to_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     # built from the written facts, so no mart is computed twice.
     capped = materialize(p.capped_orders, "capped-orders")
     facts = {
-        "fact_sessions": marts.fact_sessions(p.clean["web_sessions"], p.clean["session_events"], capped),
+        "fact_sessions": marts.fact_sessions(p.clean["web_sessions"], p.mart_events, capped),
         "fact_orders": marts.fact_orders(capped, p.clean["order_items"], p.clean["products"]),
     }
     marts_io.write_marts(facts, out_dir, fmt)

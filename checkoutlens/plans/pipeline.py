@@ -67,9 +67,17 @@ class ShopPipeline:
 
     @cached_property
     def fact_sessions(self) -> DataFrame:
-        df = marts.fact_sessions(self.clean["web_sessions"], self.clean["session_events"], self.capped_orders)
+        df = marts.fact_sessions(self.clean["web_sessions"], self.mart_events, self.capped_orders)
         return self._stage(df, "fact-sessions")
 
+    @cached_property
+    def mart_events(self) -> DataFrame:
+        """The actions the session mart reads: the three columns it needs, text
+        normalized.  Exact copies are kept: the mart takes only first and last
+        times from them, which copies cannot change, so the largest table is
+        never shuffled just to drop them."""
+        return marts.step_events(self.raw["session_events"])
+
     @cached_property
     def fact_orders(self) -> DataFrame:
         df = marts.fact_orders(self.capped_orders, self.clean["order_items"], self.clean["products"])
