@@ -1 +1,42 @@
-
+-- Shared common-table expressions: the cleaned visits and campaigns.
+-- Cleaning drops exact copies, then trims Unicode white space from both ends
+-- of every text value and lower-cases it.
+edge AS (
+    SELECT '^[ \t\n\x0B\f\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[ \t\n\x0B\f\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$' AS p
+),
+visits AS (
+    SELECT
+        lower(regexp_replace(session_id, (SELECT p FROM edge), '', 'g')) AS session_id,
+        lower(regexp_replace(user_id, (SELECT p FROM edge), '', 'g')) AS user_id,
+        session_start_ts,
+        lower(regexp_replace(device, (SELECT p FROM edge), '', 'g')) AS device,
+        lower(regexp_replace(channel, (SELECT p FROM edge), '', 'g')) AS channel,
+        lower(regexp_replace(campaign_id, (SELECT p FROM edge), '', 'g')) AS campaign_id,
+        is_new_user,
+        lower(regexp_replace(variant, (SELECT p FROM edge), '', 'g')) AS variant,
+        lower(regexp_replace(landing_page, (SELECT p FROM edge), '', 'g')) AS landing_page
+    FROM (SELECT DISTINCT * FROM web_sessions)
+),
+clean_visits AS (
+    SELECT
+        session_id,
+        coalesce(user_id, 'guest') AS user_id,
+        session_start_ts,
+        CASE WHEN coalesce(variant, 'not-eligible') IN ('a', 'b') THEN 'web' ELSE coalesce(device, 'unknown') END AS device,
+        channel,
+        campaign_id,
+        is_new_user,
+        coalesce(variant, 'not-eligible') AS variant,
+        landing_page
+    FROM visits
+),
+clean_campaign_rows AS (
+    SELECT
+        lower(regexp_replace(campaign_id, (SELECT p FROM edge), '', 'g')) AS campaign_id,
+        lower(regexp_replace(campaign_name, (SELECT p FROM edge), '', 'g')) AS campaign_name,
+        lower(regexp_replace(channel, (SELECT p FROM edge), '', 'g')) AS channel,
+        start_date,
+        end_date,
+        daily_budget
+    FROM (SELECT DISTINCT * FROM campaigns)
+),
