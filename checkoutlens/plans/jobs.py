@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkoutlens.operators import cleaning, dashboard, experiment, funnel, impact, kpis, marts, outliers, pages, segments
+from checkoutlens.operators import campaigns, cleaning, dashboard, experiment, funnel, impact, kpis, marts, outliers, pages, segments
 from checkoutlens.plans.pipeline import ShopPipeline, checkpoint_root, materialize
 from checkoutlens.sources import marts_io
 from checkoutlens.sources.raw import read_raw_table
@@ -327,3 +327,9 @@ def funnel_dashboard(spark, data_dir):
 
 def segment_explorer(spark, data_dir, members=pages.PAGE_MEMBERS):
     return pages.segment_explorer(_p(spark, data_dir).master, members)
+
+
+# ---------------------------------------------------------------- campaigns
+def campaign_performance(spark, data_dir):
+    p = _p(spark, data_dir)
+    return campaigns.campaign_performance(p.fact_sessions, p.clean["campaigns"])
