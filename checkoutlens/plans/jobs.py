@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkoutlens.operators import campaigns, cleaning, dashboard, experiment, funnel, impact, kpis, marts, outliers, pages, segments
-from checkoutlens.plans.pipeline import ShopPipeline, checkpoint_root, materialize
+from checkoutlens.plans.pipeline import ShopPipeline, checkpoint_root, materialize, shared_pipeline
 from checkoutlens.sources import marts_io
 from checkoutlens.sources.raw import read_raw_table
 from checkoutlens.sources.schemas import RAW_TABLES
 
 
 def _p(spark: SparkSession, data_dir: str) -> ShopPipeline:
-    return ShopPipeline(spark, data_dir)
+    return shared_pipeline(spark, data_dir)
 
 
 # ----------------------------------------------------------------- cleaning
