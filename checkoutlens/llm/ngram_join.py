@@ -4,8 +4,9 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 percentage.  With shingles in one order for all documents, rare ones first, the
 first few of two linked sets must have one in common.  Documents with the same
 first shingles and size form a group; groups that share a shingle and pass the
-size and position filters are candidates; their members are then expanded and
-their whole sets compared.
+size and position filters are candidates.  Their members are then expanded; a
+short bit pattern of each set rules out most pairs, and the whole sets of the
+others are compared.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ WORDS, PERCENT = 3, 90
 # Shingles whose frequency is known when they are ordered (12 bytes each in every worker).
 COMMON_SHINGLES = 1_000_000
 # Shingles counted together within a task.
-COUNTED_AT_ONCE = 2_000_000
+COUNTED_AT_ONCE = 500_000
+# Bits of the pattern that bounds the difference of two sets.
+PARITY_BITS = 1024
 
 
 class Common(NamedTuple):
@@ -94,8 +97,15 @@ def _first(s: np.ndarray, common: Common, percent: int) -> np.ndarray:
     return s[np.lexsort((s, counts))][: len(s) - (percent * len(s) + 99) // 100 + 1]
 
 
+def _parity(s: np.ndarray) -> np.ndarray:
+    """One bit per slice of the hash range: whether the set has an odd number of
+    shingles there.  Two sets differ by at least as many shingles as bits."""
+    odd = np.bincount((s >> np.uint64(54)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(docs: DataFrame, common: Common, words: int, percent: int) -> DataFrame:
-    """Per document: size and key of its set, its first shingles and their key."""
+    """Per document: size, key and bit pattern of its set, its first shingles and their key."""
     held = docs.sparkSession.sparkContext.broadcast(common)
 
     def make():
@@ -107,13 +117,13 @@ def _sets(docs: DataFrame, common: Common, words: int, percent: int) -> DataFram
             return batch_of(
                 doc_id=batch.column("doc_id"), n_shingles=([len(s) for s in sets], pa.int64()), set_key=([_key(s) for s in sets], pa.binary()),
                 group_key=([_key(np.append(f, np.uint64(len(s)))) for f, s in zip(firsts, sets)], pa.binary()),
-                first=([f.view(np.int64) for f in firsts], pa.list_(pa.int64())),
+                first=([f.view(np.int64) for f in firsts], pa.list_(pa.int64())), parity=([_parity(s) for s in sets], pa.list_(pa.int64())),
             )
 
         return each
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs, make, f"doc_id {kind}, n_shingles long, set_key binary, group_key binary, first array<long>")
+    return map_rows(docs, make, f"doc_id {kind}, n_shingles long, set_key binary, group_key binary, first array<long>, parity array<long>")
 
 
 def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
@@ -131,28 +141,18 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
     wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "join-wanted")
     chosen = join_by_size(docs, wanted, docs["doc_id"] == wanted["id"], "left_semi", wanted.count())
 
-    def make_sets():
+    def make():
         def each(batch):
-            return batch_of(id=batch.column("doc_id"), shingles=([shingle_set(t.lower(), words).tobytes() for t in raw_texts(batch)], pa.binary()))
+            sets = [shingle_set(t.lower(), words).view(np.int64) for t in raw_texts(batch)]
+            return batch_of(id=batch.column("doc_id"), shingles=(sets, pa.list_(pa.int64())))
 
         return each
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = stored(map_rows(chosen, make_sets, f"id {kind}, shingles binary"), "join-sets")
+    sets = stored(map_rows(chosen, make, f"id {kind}, shingles array<long>"), "join-sets")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-
-    def make():
-        def each(batch):
-            keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-        return each
-
-    return map_rows(both.select("a", "b", "x", "y"), make, f"a {kind}, b {kind}")
+    shared = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("shared"))
+    return shared.where(f"100 * shared >= {percent} * (total - shared)").select("a", "b")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -171,16 +171,19 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     classes = stored(
         held.groupBy("set_key").agg(
             F.min("doc_id").alias("class_id"), F.count("*").alias("group_size"), F.first("n_shingles").alias("n_shingles"),
-            F.first("group_key").alias("group_key"), F.first("first").alias("first"),
+            F.first("group_key").alias("group_key"), F.first("first").alias("first"), F.first("parity").alias("parity"),
         ),
         "join-classes",
     )
     known = classes.where("class_id is not null")
     groups = known.groupBy("group_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
-    of = lambda group, name: known.select(F.col("group_key").alias(group), F.col("class_id").alias(name))
-    across = _group_pairs(groups, percent).join(of("g", "a"), "g").join(of("h", "b"), "h").select("a", "b")
-    within = of("g", "a").join(of("g", "b"), "g").where("a < b").select("a", "b")
-    links = _verified(docs, stored(across.union(within), "join-pairs"), words, percent)
+    of = lambda group, *names: known.select("group_key", "class_id", "n_shingles", "parity").toDF(group, *names)
+    across = _group_pairs(groups, percent).join(of("g", "a", "n", "p"), "g").join(of("h", "b", "m", "q"), "h")
+    within = of("g", "a", "n", "p").join(of("g", "b", "m", "q"), "g").where("a < b")
+    differing = "aggregate(zip_with(p, q, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+    near = f"{differing} <= n + m - 2 * ceil({percent} * (n + m) / {100 + percent})"
+    pairs = stored(across.where(near).select("a", "b").union(within.where(near).select("a", "b")), "join-pairs")
+    links = _verified(docs, pairs, words, percent)
     joined = connected_components(links)
     named = stored(
         classes.join(joined, F.col("class_id") == F.col("id"), "left").select("set_key", "group_size", F.coalesce("component", "class_id").alias("component")),
