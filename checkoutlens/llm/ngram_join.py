@@ -7,6 +7,11 @@ first shingles and size form a group; groups that share a shingle and pass the
 size and position filters are candidates.  Their members are then expanded; a
 short bit pattern of each set rules out most pairs, and the whole sets of the
 others are compared.
+
+In a family of near copies every pair would be a candidate.  So each document is
+first compared with a few pivots that share a minimum hash with it, and pairs
+that these links already join need no comparison: they cannot change a
+component.
 """
 
 from __future__ import annotations
@@ -104,6 +109,11 @@ def _parity(s: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _minima(s: np.ndarray) -> list[int]:
+    """The smallest hash of a set in each of four orders."""
+    return [int((s * np.uint64(odd)).min().view(np.int64)) for odd in (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)] if len(s) else []
+
+
 def _sets(docs: DataFrame, common: Common, words: int, percent: int) -> DataFrame:
     """Per document: size, key and bit pattern of its set, its first shingles and their key."""
     held = docs.sparkSession.sparkContext.broadcast(common)
@@ -118,21 +128,38 @@ def _sets(docs: DataFrame, common: Common, words: int, percent: int) -> DataFram
                 doc_id=batch.column("doc_id"), n_shingles=([len(s) for s in sets], pa.int64()), set_key=([_key(s) for s in sets], pa.binary()),
                 group_key=([_key(np.append(f, np.uint64(len(s)))) for f, s in zip(firsts, sets)], pa.binary()),
                 first=([f.view(np.int64) for f in firsts], pa.list_(pa.int64())), parity=([_parity(s) for s in sets], pa.list_(pa.int64())),
+                minima=([_minima(s) for s in sets], pa.list_(pa.int64())),
             )
 
         return each
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs, make, f"doc_id {kind}, n_shingles long, set_key binary, group_key binary, first array<long>, parity array<long>")
+    return map_rows(docs, make, f"doc_id {kind}, n_shingles long, set_key binary, group_key binary, first array<long>, parity array<long>, minima array<long>")
+
+
+def _near(rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of ``rows`` whose bit patterns ``p`` and ``q`` allow a link of sets of ``n`` and ``m``."""
+    differing = "aggregate(zip_with(p, q, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+    return rows.where(f"{differing} <= n + m - 2 * ceil({percent} * (n + m) / {100 + percent})").select("a", "b")
+
+
+def _pivot_pairs(classes: DataFrame, percent: int) -> DataFrame:
+    """Each class with the smallest class that shares one of its minima."""
+    keys = stored(classes.select("class_id", F.explode("minima").alias("key")), "join-keys")
+    pivots = stored(keys.groupBy("key").agg(F.min("class_id").alias("a"), F.count("*").alias("group_size")).where("group_size > 1"), "join-pivots")
+    pairs = attach_groups(keys, pivots, ["key"], 8).where("a < class_id").select("a", F.col("class_id").alias("b")).distinct()
+    sized = classes.select("class_id", "n_shingles", "parity")
+    return _near(pairs.join(sized.toDF("a", "n", "p"), "a").join(sized.toDF("b", "m", "q"), "b"), percent)
 
 
 def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of groups (``g`` of at most the size of ``h``) that may hold linked members."""
-    tokens = groups.select("group_key", F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "shingle"))
+    """Pairs of groups (``g`` of at most the size of ``h``) that may hold linked
+    members which are not joined yet."""
+    tokens = groups.select("group_id", F.col("n_shingles").alias("n"), "joined", F.posexplode("first").alias("at", "shingle"))
     least = lambda n, m: f"cast(ceil({percent} * ({n} + {m}) / {100 + percent}) as long)"
-    g = tokens.where(f"n - at >= {least('n', 'n')}").toDF("g", "n", "i", "shingle")
-    h = tokens.toDF("h", "m", "j", "shingle")
-    near = f"(n < m or n = m and g < h) and 100 * n >= {percent} * m and least(n - i, m - j) >= {least('n', 'm')}"
+    g = tokens.where(f"n - at >= {least('n', 'n')}").toDF("g", "n", "c", "i", "shingle")
+    h = tokens.toDF("h", "m", "d", "j", "shingle")
+    near = f"(n < m or n = m and g < h) and coalesce(c != d, true) and 100 * n >= {percent} * m and least(n - i, m - j) >= {least('n', 'm')}"
     return g.join(h, "shingle").where(near).select("g", "h").distinct()
 
 
@@ -172,21 +199,28 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         held.groupBy("set_key").agg(
             F.min("doc_id").alias("class_id"), F.count("*").alias("group_size"), F.first("n_shingles").alias("n_shingles"),
             F.first("group_key").alias("group_key"), F.first("first").alias("first"), F.first("parity").alias("parity"),
+            F.first("minima").alias("minima"),
         ),
         "join-classes",
     )
     known = classes.where("class_id is not null")
-    groups = known.groupBy("group_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
-    of = lambda group, *names: known.select("group_key", "class_id", "n_shingles", "parity").toDF(group, *names)
-    across = _group_pairs(groups, percent).join(of("g", "a", "n", "p"), "g").join(of("h", "b", "m", "q"), "h")
-    within = of("g", "a", "n", "p").join(of("g", "b", "m", "q"), "g").where("a < b")
-    differing = "aggregate(zip_with(p, q, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
-    near = f"{differing} <= n + m - 2 * ceil({percent} * (n + m) / {100 + percent})"
-    pairs = stored(across.where(near).select("a", "b").union(within.where(near).select("a", "b")), "join-pairs")
-    links = _verified(docs, pairs, words, percent)
-    joined = connected_components(links)
+    first_links = _verified(docs, stored(_pivot_pairs(known, percent), "join-pairs"), words, percent)
+    joined = stored(connected_components(first_links), "join-joined").toDF("class_id", "component")
+    known = stored(known.join(joined, "class_id", "left"), "join-known")
+    whole = F.when(F.count("component") == F.count("*"), F.min("component")).alias("joined")
+    one = F.when(F.min("component") == F.max("component"), F.lit(True)).alias("one")
+    groups = known.groupBy("group_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"), whole, one)
+    groups = stored(groups.withColumns({"group_id": F.monotonically_increasing_id(), "joined": F.when(F.col("one"), F.col("joined"))}), "join-groups")
+    members_of = known.join(groups.select("group_key", "group_id"), "group_key")
+    of = lambda *names: members_of.select("group_id", "class_id", "n_shingles", "parity", "component").toDF(*names)
+    g, h = of("g", "a", "n", "p", "c"), of("h", "b", "m", "q", "d")
+    apart = "coalesce(c != d, true)"
+    across = _group_pairs(groups, percent).join(g, "g").join(h, "h").where(apart)
+    within = g.join(h, F.col("g") == F.col("h")).where(f"a < b and {apart}")
+    links = _verified(docs, stored(_near(across, percent).union(_near(within, percent)), "join-pairs"), words, percent)
+    all_joined = connected_components(links.union(joined.select(F.col("component").alias("a"), F.col("class_id").alias("b"))))
     named = stored(
-        classes.join(joined, F.col("class_id") == F.col("id"), "left").select("set_key", "group_size", F.coalesce("component", "class_id").alias("component")),
+        classes.join(all_joined, F.col("class_id") == F.col("id"), "left").select("set_key", "group_size", F.coalesce("component", "class_id").alias("component")),
         "join-components",
     )
     rows = members.select("doc_id", "n_shingles", "set_key")
