@@ -157,7 +157,7 @@ def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
     members which are not joined yet."""
     tokens = groups.select("group_id", F.col("n_shingles").alias("n"), "joined", F.posexplode("first").alias("at", "shingle"))
     least = lambda n, m: f"cast(ceil({percent} * ({n} + {m}) / {100 + percent}) as long)"
-    g = tokens.where(f"n - at >= {least('n', 'n')}").toDF("g", "n", "c", "i", "shingle")
+    g = tokens.toDF("g", "n", "c", "i", "shingle")
     h = tokens.toDF("h", "m", "d", "j", "shingle")
     near = f"(n < m or n = m and g < h) and coalesce(c != d, true) and 100 * n >= {percent} * m and least(n - i, m - j) >= {least('n', 'm')}"
     return g.join(h, "shingle").where(near).select("g", "h").distinct()
@@ -206,12 +206,12 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     known = classes.where("class_id is not null")
     first_links = _verified(docs, stored(_pivot_pairs(known, percent), "join-pairs"), words, percent)
     joined = stored(connected_components(first_links), "join-joined").toDF("class_id", "component")
-    known = stored(known.join(joined, "class_id", "left"), "join-known")
-    whole = F.when(F.count("component") == F.count("*"), F.min("component")).alias("joined")
-    one = F.when(F.min("component") == F.max("component"), F.lit(True)).alias("one")
-    groups = known.groupBy("group_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"), whole, one)
-    groups = stored(groups.withColumns({"group_id": F.monotonically_increasing_id(), "joined": F.when(F.col("one"), F.col("joined"))}), "join-groups")
-    members_of = known.join(groups.select("group_key", "group_id"), "group_key")
+    known = stored(known.select("group_key", "class_id", "n_shingles", "parity").join(joined, "class_id", "left"), "join-known")
+    whole = F.when((F.count("component") == F.count("*")) & (F.min("component") == F.max("component")), F.min("component"))
+    numbered = known.groupBy("group_key").agg(F.min("class_id").alias("class_id"), whole.alias("joined"))
+    numbered = stored(numbered.withColumn("group_id", F.monotonically_increasing_id()), "join-groups")
+    groups = numbered.drop("group_key").join(classes.select("class_id", "n_shingles", "first"), "class_id")
+    members_of = known.join(numbered.select("group_key", "group_id"), "group_key")
     of = lambda *names: members_of.select("group_id", "class_id", "n_shingles", "parity", "component").toDF(*names)
     g, h = of("g", "a", "n", "p", "c"), of("h", "b", "m", "q", "d")
     apart = "coalesce(c != d, true)"
