@@ -8,19 +8,18 @@ gives the same linearly interpolated answer in two distributed passes:
 1. per group, the count ``n`` and a bounded quantile sketch
    (``percentile_approx``) that brackets each needed order statistic between
    two data values ``lo`` and ``hi``;
-2. per group, the count of values below ``lo`` and the sorted values inside
-   ``[lo, hi]`` -- a slice whose size is about ``2 * slack * n``, a small fixed
-   fraction of the group -- from which the order statistics are read exactly.
+2. per group, the count of values below ``lo`` and the distinct values inside
+   ``[lo, hi]`` with their counts, from which the order statistics are read
+   exactly.  Repeats add nothing to this slice; distinct values add at most
+   ``2 * slack * n``, a fiftieth of a percent of the group.
 
 Groups with fewer than ``sketch_accuracy`` values use their minimum and maximum
 as the bracket, so the slice is the whole group and is bounded by that
-accuracy.  The grouping columns must have few distinct values (arms, weeks,
-stages): the per-group bracket table is broadcast.
+accuracy.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -80,29 +79,36 @@ def percentiles(
         ]
     brackets = stats.select(*by, "_n", *bracket_cols)
 
-    joined = with_scalars(vals, brackets) if not by else vals.join(F.broadcast(brackets), by)
+    # Equal values meet before they are gathered, so a value that fills half of
+    # a group is one entry.
+    distinct = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
+    joined = with_scalars(distinct, brackets) if not by else distinct.join(brackets, by)
     aggs = [F.first("_n").alias("_n")]
     for j in range(len(names)):
         lo, hi = F.col(f"_lo{j}"), F.col(f"_hi{j}")
         aggs += [
             F.first(f"_r{j}").alias(f"_r{j}"),
             F.first(f"_f{j}").alias(f"_f{j}"),
-            F.count_if(F.col("_v") < lo).alias(f"_below{j}"),
-            F.array_sort(
-                F.collect_list(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.col("_v")))
-            ).alias(f"_slice{j}"),
+            F.coalesce(F.sum(F.when(F.col("_v") < lo, F.col("_c"))), F.lit(0)).alias(f"_below{j}"),
+            F.array_sort(F.collect_list(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.struct("_v", "_c")))).alias(f"_slice{j}"),
         ]
     picked = joined.groupBy(*by).agg(*aggs)
 
     out = [*[F.col(b) for b in by], F.col("_n").alias("n")]
     for j, name in enumerate(names):
-        idx = F.col(f"_r{j}") - F.col(f"_below{j}") + 1
-        first = F.try_element_at(F.col(f"_slice{j}"), idx.cast("int"))
-        second = F.coalesce(F.try_element_at(F.col(f"_slice{j}"), (idx + 1).cast("int")), first)
+        first = _at_rank(f"_slice{j}", f"_r{j} - _below{j}")
+        second = F.coalesce(_at_rank(f"_slice{j}", f"_r{j} - _below{j} + 1"), first)
         out.append((first + F.col(f"_f{j}") * (second - first)).alias(name))
     return picked.select(*out)
 
 
+def _at_rank(counts: str, rank: str) -> Column:
+    """The value at a 0-based rank of a sorted array of values and their counts."""
+    return F.expr(f"""
+        aggregate({counts}, named_struct('seen', 0L, 'v', cast(null as double)),
+            (a, x) -> named_struct('seen', a.seen + x._c, 'v', if(a.v is null and a.seen + x._c > {rank}, x._v, a.v)), a -> a.v)""")
+
+
 def median(df: DataFrame, value: str | Column, by: Sequence[str] = (), name: str = "median") -> DataFrame:
     """Exact median per group (mean of the two middle values when even)."""
     return percentiles(df, value, {name: 0.5}, by).drop("n")
@@ -129,10 +135,3 @@ def approx_percentiles(
         F.percentile_approx("_v", [probs[n] for n in names], accuracy).alias("_q"),
     )
     return agg.select(*by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
-def linear_rank_weights(p: float, n: int) -> tuple[int, float]:
-    """Index of the lower order statistic and interpolation weight for p over n values."""
-    r = p * (n - 1)
-    i = math.floor(r)
-    return i, r - i

@@ -3,8 +3,9 @@
 Each function takes a SparkSession and the folder holding the raw tables
 (``web_sessions``, ``session_events``, ``shop_orders``, ``order_items``,
 ``products``, ``shoppers``, ``campaigns``, one Parquet each) and returns a
-lazy DataFrame.  Analyses start from the wide session table, which is written
-once under the session's checkpoint folder when one is set.
+DataFrame.  Every call starts from the raw tables.  Stages that it reads more
+than once, such as the wide session table, are written under the session's
+checkpoint folder when one is set, so a call may already run Spark jobs.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkoutlens.operators import campaigns, cleaning, dashboard, experiment, funnel, impact, kpis, marts, outliers, pages, segments
-from checkoutlens.plans.pipeline import ShopPipeline, checkpoint_root, materialize, shared_pipeline
+from checkoutlens.plans.pipeline import ShopPipeline, checkpoint_root, materialize
 from checkoutlens.sources import marts_io
 from checkoutlens.sources.raw import read_raw_table
 from checkoutlens.sources.schemas import RAW_TABLES
 
 
 def _p(spark: SparkSession, data_dir: str) -> ShopPipeline:
-    return shared_pipeline(spark, data_dir)
+    return ShopPipeline(spark, data_dir)
 
 
 # ----------------------------------------------------------------- cleaning

@@ -10,7 +10,6 @@ the written stage instead of a recompute from the raw tables.
 
 from __future__ import annotations
 
-import threading
 import uuid
 from functools import cached_property
 
@@ -101,46 +100,3 @@ class ShopPipeline:
     @cached_property
     def lines(self) -> DataFrame:
         return marts.basket_lines(self.clean["order_items"], self.clean["products"])
-
-
-def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    """Path, size and modification time of every file under ``data_dir``, from
-    the file system's metadata listing (no data is read).  Two listings are
-    equal only when no input file was added, removed or rewritten."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return ()
-    it = fs.listFiles(root, True)
-    files = []
-    while it.hasNext():
-        st = it.next()
-        files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(files))
-
-
-_SHARED: dict[tuple, ShopPipeline] = {}
-_SHARED_LOCK = threading.Lock()
-_SHARED_LIMIT = 16
-
-
-def shared_pipeline(spark: SparkSession, data_dir: str) -> ShopPipeline:
-    """One pipeline per (session, checkpoint folder, input folder, input files).
-
-    Jobs run in the same session over an unchanged input folder reuse the
-    stages already written under the checkpoint folder instead of rebuilding
-    the marts from the raw tables.  Any change to the input files, or a new
-    session or checkpoint folder, gives a fresh pipeline.  Without a
-    checkpoint folder nothing is written, so nothing is shared."""
-    root = checkpoint_root(spark)
-    if not root:
-        return ShopPipeline(spark, data_dir)
-    key = (spark.sparkContext.applicationId, id(spark), root, data_dir, input_fingerprint(spark, data_dir))
-    with _SHARED_LOCK:
-        p = _SHARED.get(key)
-        if p is None:
-            if len(_SHARED) >= _SHARED_LIMIT:
-                _SHARED.pop(next(iter(_SHARED)))
-            p = _SHARED[key] = ShopPipeline(spark, data_dir)
-        return p

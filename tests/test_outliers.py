@@ -61,3 +61,11 @@ def test_capping_audit_after_has_no_outliers(spark):
     assert rows[("before", "net_amount")].outliers == 1
     assert rows[("after", "net_amount")].outliers == 0
     assert rows[("after", "net_amount")].n == 10
+
+
+def test_percentiles_of_a_million_values_half_of_them_equal(spark):
+    n = 1_000_000
+    df = spark.range(n).selectExpr("'g' as g", "if(id % 2 = 0, 0.0, double(id)) as v")
+    got = percentiles(df, "v", {"q1": 0.25, "mid": 0.5, "q3": 0.75}, by=["g"]).first()
+    values = np.where(np.arange(n) % 2 == 0, 0.0, np.arange(n, dtype=float))
+    assert (got.q1, got.mid, got.q3) == tuple(np.quantile(values, [0.25, 0.5, 0.75]))

@@ -1,43 +1,9 @@
-"""Reuse of built stages across jobs over an unchanged input folder."""
-
-import os
-import shutil
-import tempfile
+"""Jobs compute from the raw tables of their folder each time they are called."""
 
 from checkoutlens.plans import jobs
-from checkoutlens.plans.pipeline import input_fingerprint, shared_pipeline
-
-
-def _copy_folder(src: str) -> str:
-    dst = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in os.listdir(src):
-        s = os.path.join(src, name)
-        if os.path.isdir(s):
-            shutil.copytree(s, os.path.join(dst, name))
-        else:
-            shutil.copy2(s, os.path.join(dst, name))
-    return dst
-
-
-def test_same_inputs_share_one_pipeline(spark, small_dir):
-    a = shared_pipeline(spark, small_dir)
-    b = shared_pipeline(spark, small_dir)
-    assert a is b
-
-
-def test_changed_inputs_get_a_fresh_pipeline(spark, small_dir):
-    folder = _copy_folder(small_dir)
-    before = shared_pipeline(spark, folder)
-    fp = input_fingerprint(spark, folder)
-    assert fp
-    with open(os.path.join(folder, "extra.txt"), "w") as fh:
-        fh.write("made up for the test\n")
-    assert input_fingerprint(spark, folder) != fp
-    assert shared_pipeline(spark, folder) is not before
 
 
-def test_shared_stages_give_the_same_rows(spark, small_dir):
-    first = sorted(map(tuple, jobs.funnel_counts(spark, small_dir).collect()))
-    again = sorted(map(tuple, jobs.funnel_counts(spark, small_dir).collect()))
-    assert first == again
-    assert first
+def test_calls_give_the_same_rows_from_stages_of_their_own(spark, small_dir):
+    first, again = jobs.build_fact_sessions(spark, small_dir), jobs.build_fact_sessions(spark, small_dir)
+    assert set(first.inputFiles()).isdisjoint(again.inputFiles())
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
