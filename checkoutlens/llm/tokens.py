@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 
 # Words kept by one worker before the cache starts anew.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 _PLAIN = re.compile("[a-zà-öø-ÿ]+")
 
 
