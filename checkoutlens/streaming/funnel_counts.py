@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from checkoutlens.functions.text import normalize_string_columns
 from checkoutlens.operators.marts import FUNNEL_STEPS
+from checkoutlens.streaming.paths import read_if_written
 
 
 def _increments_path(out_dir: str) -> str:
@@ -91,9 +92,8 @@ def read_funnel_counts(
     )
     grid = sessions.select("variant").distinct().select("variant", step_rows)
     path = _increments_path(out_dir)
-    try:
-        inc = spark.read.schema("variant string, step string, sessions bigint").parquet(path)
-    except Exception:
+    inc = read_if_written(lambda: spark.read.schema("variant string, step string, sessions bigint").parquet(path))
+    if inc is None:
         inc = spark.createDataFrame([], "variant string, step string, sessions bigint")
     totals = inc.groupBy("variant", "step").agg(F.sum("sessions").alias("sessions"))
     return grid.join(totals, ["variant", "step"], "left").select(

@@ -31,6 +31,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from checkoutlens.functions.text import normalize_string_columns, normalize_text
 from checkoutlens.operators import cleaning, marts, outliers
 from checkoutlens.sources.schemas import FACT_SESSIONS, RAW_SCHEMAS, conform
+from checkoutlens.streaming.paths import read_if_written
 
 # Buckets of the written mart: the unit of an upsert.  More buckets make each
 # rebuild smaller; fewer make each batch write fewer files.
@@ -81,9 +82,8 @@ class SessionMartStream:
     # ------------------------------------------------------------ landed data
     def _landed(self, name: str, schema: StructType, upto: int) -> DataFrame:
         full = StructType(schema.fields + LANDED_KEYS)
-        try:
-            df = self.spark.read.schema(full).parquet(self._path(name))
-        except Exception:
+        df = read_if_written(lambda: self.spark.read.schema(full).parquet(self._path(name)))
+        if df is None:
             return self.spark.createDataFrame([], full)
         return df.where(F.col("batch_id") <= upto)
 
@@ -122,11 +122,8 @@ class SessionMartStream:
     def initialize(self) -> None:
         """Write the mart of every visit before the first batch, once: visits
         with no actions or orders yet.  Skipped when the mart exists."""
-        try:
-            self.spark.read.parquet(self._path("mart")).schema
+        if read_if_written(lambda: self.spark.read.parquet(self._path("mart"))) is not None:
             return
-        except Exception:
-            pass
         empty_events = self.spark.createDataFrame([], StructType(EVENT_SCHEMA.fields + LANDED_KEYS[:1]))
         empty_orders = self.spark.createDataFrame([], StructType(ORDER_SCHEMA.fields + LANDED_KEYS[:1]))
         self._rebuild(None, empty_events, empty_orders)
@@ -135,10 +132,10 @@ class SessionMartStream:
         return sorted(tuple(r) for r in outliers.iqr_fences(orders).select("amount", "lower_fence", "upper_fence").collect())
 
     def _previous_fences(self, batch_id: int) -> list:
-        try:
-            prev = self.spark.read.parquet(self._path("fences")).where(F.col("batch_id") < batch_id)
-        except Exception:
+        fences = read_if_written(lambda: self.spark.read.parquet(self._path("fences")))
+        if fences is None:
             return []
+        prev = fences.where(F.col("batch_id") < batch_id)
         last = prev.agg(F.max("batch_id")).first()[0]
         if last is None:
             return []
