@@ -147,9 +147,9 @@ def _pivot_pairs(classes: DataFrame, percent: int) -> DataFrame:
     """Each class with the smallest class that shares one of its minima."""
     keys = stored(classes.select("class_id", F.explode("minima").alias("key")), "join-keys")
     pivots = stored(keys.groupBy("key").agg(F.min("class_id").alias("a"), F.count("*").alias("group_size")).where("group_size > 1"), "join-pivots")
-    pairs = attach_groups(keys, pivots, ["key"], 8).where("a < class_id").select("a", F.col("class_id").alias("b")).distinct()
+    pairs = stored(attach_groups(keys, pivots, ["key"], 8).where("a < class_id").select("a", F.col("class_id").alias("b")).distinct(), "join-pivot-pairs")
     sized = classes.select("class_id", "n_shingles", "parity")
-    return _near(pairs.join(sized.toDF("a", "n", "p"), "a").join(sized.toDF("b", "m", "q"), "b"), percent)
+    return _near(join_by_size(sized.toDF("a", "n", "p"), pairs, "a", "inner", pairs.count()).join(sized.toDF("b", "m", "q"), "b"), percent)
 
 
 def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
@@ -177,7 +177,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     sets = stored(map_rows(chosen, make, f"id {kind}, shingles array<long>"), "join-sets")
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    both = join_by_size(sets.toDF("a", "x"), pairs, "a", "inner", pairs.count()).join(sets.toDF("b", "y"), "b")
     shared = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("shared"))
     return shared.where(f"100 * shared >= {percent} * (total - shared)").select("a", "b")
 
@@ -215,7 +215,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     of = lambda *names: members_of.select("group_id", "class_id", "n_shingles", "parity", "component").toDF(*names)
     g, h = of("g", "a", "n", "p", "c"), of("h", "b", "m", "q", "d")
     apart = "coalesce(c != d, true)"
-    across = _group_pairs(groups, percent).join(g, "g").join(h, "h").where(apart)
+    near_groups = stored(_group_pairs(groups, percent), "join-group-pairs")
+    across = join_by_size(g, near_groups, "g", "inner", near_groups.count()).join(h, "h").where(apart)
     within = g.join(h, F.col("g") == F.col("h")).where(f"a < b and {apart}")
     links = _verified(docs, stored(_near(across, percent).union(_near(within, percent)), "join-pairs"), words, percent)
     all_joined = connected_components(links.union(joined.select(F.col("component").alias("a"), F.col("class_id").alias("b"))))
