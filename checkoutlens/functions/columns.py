@@ -11,10 +11,6 @@ def safe_div(num, den) -> Column:
     return F.try_divide(_c(num).cast("double"), _c(den).cast("double"))
 
 
-def ratio_minus_one(num, den) -> Column:
-    """num / den - 1, null when den is 0 or null."""
-    return safe_div(num, den) - F.lit(1.0)
-
 
 def sum0(col) -> Column:
     """Sum of non-null values, 0 when there are none."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from checkoutlens.functions.columns import safe_div, with_scalars
+from checkoutlens.operators.impact import SCENARIOS
 from checkoutlens.operators.marts import FUNNEL_STEPS
 
 CELL_KEYS = ("device", "channel", "variant")
@@ -95,6 +96,30 @@ def result_tiles(scorecard: DataFrame, decision: str = "ITERATE", recommendation
     ).select("*", F.lit(decision).alias("decision"), F.lit(recommendation).alias("recommendation"))
 
 
+def experiment_results(scorecard: DataFrame, scenarios: DataFrame, decision: str = "ITERATE", recommendation: str = "") -> DataFrame:
+    """The result sheet that a dashboard reads: the headline tests as display text,
+    the caller's decision and recommendation, and one revenue range per scenario,
+    repeated on each row.  A value that is undefined stays null."""
+    def percent(pattern: str, col: str):
+        return F.when(F.col(col).isNotNull(), F.format_string(pattern, F.col(col) * 100))
+
+    money = F.concat(F.lit("₹"), F.format_number("revenue_low", 0), F.lit(" — ₹"), F.format_number("revenue_high", 0))
+    ranges = scenarios.agg(
+        *[F.max(F.when(F.col("scenario") == name, money)).alias(f"impact_{name.replace(' ', '_')}") for name, _ in SCENARIOS]
+    )
+    sheet = scorecard.select(
+        F.col("metric").alias("Metric"),
+        *[F.when(F.col(c).isNotNull(), F.format_string("%.4f", c)).alias(name) for c, name in (("mean_a", "Variant A"), ("mean_b", "Variant B"))],
+        percent("%+.2f%%", "lift").alias("Lift %"),
+        percent("±%.2f%%", "margin").alias("Confidence Range"),
+        F.round("p_value", 4).alias("P-Value"),
+        F.col("significant").alias("Significant"),
+        F.lit(decision).alias("decision"),
+        F.lit(recommendation).alias("recommendation"),
+    )
+    return with_scalars(sheet, ranges)
+
+
 def overall_verdict(scorecard: DataFrame, metric: str = "Session CVR") -> DataFrame:
     return scorecard.where(F.col("metric") == metric).select(F.col("significant").alias("overall_significant"))
 

@@ -33,12 +33,6 @@ TIMING_STAGES = (
 )
 
 
-def _steps_frame(spark):
-    return spark.createDataFrame(
-        [(i + 1, s, STEP_LABELS[i]) for i, s in enumerate(FUNNEL_STEPS)],
-        "step_idx int, step string, step_label string",
-    )
-
 
 def funnel_counts(df: DataFrame, by: Sequence[str] = ("variant_label",)) -> DataFrame:
     """Sessions reaching each step (sum of its flag) per group, one row per step."""

@@ -294,6 +294,16 @@ def result_tiles(spark, data_dir, decision: str = "ITERATE", recommendation: str
     return dashboard.result_tiles(experiment.ab_scorecard(_p(spark, data_dir).master), decision, recommendation)
 
 
+def experiment_results(spark, data_dir, decision: str = "ITERATE", recommendation: str = "", csv_dir: str | None = None):
+    """The result sheet of the experiment, also exported as CSV to ``csv_dir`` if given."""
+    m = _p(spark, data_dir).master
+    scorecard = materialize(experiment.ab_scorecard(m), "scorecard")
+    sheet = dashboard.experiment_results(scorecard, impact.impact_scenarios(impact.impact_baseline(m), scorecard), decision, recommendation)
+    if csv_dir:
+        marts_io.write_results(sheet, csv_dir)
+    return sheet
+
+
 # ------------------------------------------------------------------- impact
 def impact_baseline(spark, data_dir):
     return impact.impact_baseline(_p(spark, data_dir).master)
