@@ -28,7 +28,7 @@ from checkoutlens.llm.components import connected_components
 from checkoutlens.llm.shingles import shingle_set
 from checkoutlens.llm.skew import attach_groups
 from checkoutlens.llm.storage import join_by_size, stored
-from checkoutlens.llm.text import batch_of, documents, map_rows, raw_texts
+from checkoutlens.llm.text import batch_of, documents, map_rows, raw_texts, releasing_memory
 
 WORDS, PERCENT = 3, 90
 # Shingles whose frequency is known when they are ordered (12 bytes each in every worker).
@@ -78,7 +78,7 @@ def common_shingles(docs: DataFrame, words: int = WORDS, most: int = COMMON_SHIN
         if sets:
             yield counted()
 
-    parts = documents(docs).select("text").mapInArrow(count, "shingle long, n long")
+    parts = documents(docs).select("text").mapInArrow(releasing_memory(count), "shingle long, n long")
     counts = stored(parts.groupBy("shingle").agg(F.sum("n").alias("n")), "join-common")
     sizes = {r[0]: r[1] for r in counts.groupBy(F.floor(F.log2("n") * 4).alias("size")).count().collect()}
     least, total = float("inf"), 0

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +20,25 @@ def documents(df: DataFrame, *more: str) -> DataFrame:
     return df.select("doc_id", F.col("text").cast("string").alias("text"), *more)
 
 
+def releasing_memory(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` for ``mapInArrow``, with freed memory returned to the system at the end
+    of each task.  Spark keeps Python workers for later tasks, and an idle one
+    would otherwise hold the most that it ever used."""
+
+    @wraps(run)
+    def task(batches):
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            # Only the GNU C library has this call.
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return task
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str) -> DataFrame:
     """``df`` through a function of small record batches.  ``make`` runs once per
     task and returns that function, so models load once."""
@@ -28,7 +49,7 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.Rec
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 yield each(batch.slice(at, ROWS_AT_ONCE))
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(releasing_memory(run), schema)
 
 
 def raw_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
