@@ -39,7 +39,8 @@ def learn_dictionaries(labelled: DataFrame, samples: int = SAMPLES, chars: int =
         return {}
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
     some = known.where(F.pmod("at", F.lit(1_000_000)) < share * 1_000_000)
-    ranked = some.dropDuplicates(["lang", "text"]).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("at", "text")))
+    # The smallest hash stands for equal texts, so that every run learns from the same ones.
+    ranked = some.groupBy("lang", "text").agg(F.min("at").alias("at")).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("at", "text")))
     texts: dict[str, list[str]] = {}
     for r in ranked.where(F.col("rank") <= samples).orderBy("lang", "rank").collect():
         texts.setdefault(r.lang, []).append(r.text.lower())
