@@ -8,8 +8,9 @@ from functools import lru_cache
 
 import numpy as np
 
-# Words kept by one worker before the cache starts anew.
-CACHED_WORDS = 800_000
+# Words kept by one worker: the newer half moves over the older one when full.
+CACHED_WORDS = 600_000
+_MARKS = (b".", b",", b"!", b"?", b";", b":")
 _PLAIN = re.compile("[a-zà-öø-ÿ]+")
 
 
@@ -39,28 +40,36 @@ class WordEncoder:
         self.full = Tokenizer.from_file(path)
         self.model, self.letters = self.full.model, _byte_letters()
         self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.marks = {mark: self._whole(mark) for mark in _MARKS}
+
+    def _whole(self, text: bytes) -> bytes:
+        return np.array(self.full.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        end = text[-1] if text[-1] in ".,!?;:" else ""
-        core = (text[:-1] if end else text).lower()
-        if not _PLAIN.fullmatch(core):
-            return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        ids = [t.id for t in self.model.tokenize(core if core.isascii() else core.encode().decode("latin-1").translate(self.letters))]
-        return np.array(ids, "<u4").tobytes() + (self.words.get(end.encode()) or self._punctuation(end) if end else b"")
-
-    def _punctuation(self, mark: str) -> bytes:
-        self.words[mark.encode()] = ids = np.array(self.full.encode(mark, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+        known = self.older.get(word)
+        if known is not None:
+            return known
+        end = self.marks.get(word[-1:], b"")
+        core = word[:-1] if end else word
+        text = core.decode("utf-8", "replace").lower()
+        if not _PLAIN.fullmatch(text):
+            return self._whole(word)
+        ids = self.words.get(core) or self.older.get(core)
+        if ids is None:
+            letters = text if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
+            ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        return ids + end
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.split()
+        # Only special tokens, such as <|endoftext|>, depend on the case of ASCII letters.
+        words = (text if b"<|" in text else text.lower()).split()
         try:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
+            if len(self.words) > CACHED_WORDS // 2:
+                self.older, self.words = self.words, {}
             for word in set(words).difference(self.words):
                 self.words[word] = self._word(word)
             return b"".join(map(self.words.__getitem__, words))
