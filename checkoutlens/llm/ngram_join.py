@@ -93,13 +93,14 @@ def common_shingles(docs: DataFrame, words: int = WORDS, most: int = COMMON_SHIN
     return Common(shingles[order], np.minimum(kept.column("n").to_numpy()[order], 2**31 - 1).astype(np.int32))
 
 
-def _first(s: np.ndarray, common: Common, percent: int) -> np.ndarray:
-    """The shingles of a set that a linked one must share, rare ones first."""
+def _first(s: np.ndarray, common: Common, percent: int) -> tuple[np.ndarray, int]:
+    """The shingles of a set that a linked one must share, rare ones first, and
+    how many shingles of the set are not among the common ones."""
     counts = np.zeros(len(s), np.int64)
     if len(common.shingles):
         at = np.minimum(np.searchsorted(common.shingles, s), len(common.shingles) - 1)
         counts = np.where(common.shingles[at] == s, common.counts[at], 0)
-    return s[np.lexsort((s, counts))][: len(s) - (percent * len(s) + 99) // 100 + 1]
+    return s[np.lexsort((s, counts))][: len(s) - (percent * len(s) + 99) // 100 + 1], int((counts == 0).sum())
 
 
 def _parity(s: np.ndarray) -> np.ndarray:
@@ -115,7 +116,8 @@ def _minima(s: np.ndarray) -> list[int]:
 
 
 def _sets(docs: DataFrame, common: Common, words: int, percent: int) -> DataFrame:
-    """Per document: size, key and bit pattern of its set, its first shingles and their key."""
+    """Per document: size, key and bit pattern of its set, its first shingles and
+    their key, its minima and the number of its rare shingles."""
     held = docs.sparkSession.sparkContext.broadcast(common)
 
     def make():
@@ -123,18 +125,19 @@ def _sets(docs: DataFrame, common: Common, words: int, percent: int) -> DataFram
 
         def each(batch):
             sets = [shingle_set(t.lower(), words) for t in raw_texts(batch)]
-            firsts = [_first(s, common, percent) if len(s) else s for s in sets]
+            ordered = [_first(s, common, percent) if len(s) else (s, 0) for s in sets]
+            firsts = [first for first, _ in ordered]
             return batch_of(
                 doc_id=batch.column("doc_id"), n_shingles=([len(s) for s in sets], pa.int64()), set_key=([_key(s) for s in sets], pa.binary()),
                 group_key=([_key(np.append(f, np.uint64(len(s)))) for f, s in zip(firsts, sets)], pa.binary()),
                 first=([f.view(np.int64) for f in firsts], pa.list_(pa.int64())), parity=([_parity(s) for s in sets], pa.list_(pa.int64())),
-                minima=([_minima(s) for s in sets], pa.list_(pa.int64())),
+                minima=([_minima(s) for s in sets], pa.list_(pa.int64())), n_rare=([rare for _, rare in ordered], pa.int64()),
             )
 
         return each
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs, make, f"doc_id {kind}, n_shingles long, set_key binary, group_key binary, first array<long>, parity array<long>, minima array<long>")
+    return map_rows(docs, make, f"doc_id {kind}, n_shingles long, set_key binary, group_key binary, first array<long>, parity array<long>, minima array<long>, n_rare long")
 
 
 def _near(rows: DataFrame, percent: int) -> DataFrame:
@@ -144,10 +147,14 @@ def _near(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _pivot_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Each class with the smallest class that shares one of its minima."""
-    keys = stored(classes.select("class_id", F.explode("minima").alias("key")), "join-keys")
-    pivots = stored(keys.groupBy("key").agg(F.min("class_id").alias("a"), F.count("*").alias("group_size")).where("group_size > 1"), "join-pivots")
-    pairs = stored(attach_groups(keys, pivots, ["key"], 8).where("a < class_id").select("a", F.col("class_id").alias("b")).distinct(), "join-pivot-pairs")
+    """Each class with the pivot of those that share one of its minima: the class
+    with the fewest rare shingles.  Edited copies have some of their own, so this
+    is the text that they were made from, which is nearer to them than they
+    are to each other."""
+    keys = stored(classes.select("class_id", "n_rare", F.explode("minima").alias("key")), "join-keys")
+    central = F.min(F.struct("n_rare", "class_id"))["class_id"]
+    pivots = stored(keys.groupBy("key").agg(central.alias("a"), F.count("*").alias("group_size")).where("group_size > 1"), "join-pivots")
+    pairs = stored(attach_groups(keys, pivots, ["key"], 8).where("a != class_id").select("a", F.col("class_id").alias("b")).distinct(), "join-pivot-pairs")
     sized = classes.select("class_id", "n_shingles", "parity")
     return _near(join_by_size(sized.toDF("a", "n", "p"), pairs, "a", "inner", pairs.count()).join(sized.toDF("b", "m", "q"), "b"), percent)
 
@@ -199,7 +206,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         held.groupBy("set_key").agg(
             F.min("doc_id").alias("class_id"), F.count("*").alias("group_size"), F.first("n_shingles").alias("n_shingles"),
             F.first("group_key").alias("group_key"), F.first("first").alias("first"), F.first("parity").alias("parity"),
-            F.first("minima").alias("minima"),
+            F.first("minima").alias("minima"), F.first("n_rare").alias("n_rare"),
         ),
         "join-classes",
     )
