@@ -1,17 +1,23 @@
-"""Token ids of whole texts, with a cache of the words seen by a Python worker."""
+"""Token ids of whole texts by a vocabulary that drops white space and marks word ends."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
-
-# Words kept by one worker: the newer half moves over the older one when full.
-CACHED_WORDS = 600_000
-_MARKS = (b".", b",", b"!", b"?", b";", b":")
-_PLAIN = re.compile("[a-zà-öø-ÿ]+")
+# Memory for words seen lately: the newer half moves over the older one when full.
+CACHE_BYTES = 96 << 20
+# What an entry takes beside its word and ids.
+_ENTRY_BYTES = 160
+# Letters that are lower case and in normal form.
+_LETTERS = "a-zß-öø-ÿ"
+# Words that need no normal form.
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+# What the vocabulary splits words into before it looks for tokens.
+_PIECES = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[0-9]|[^{_LETTERS}0-9]+")
 
 
 def tokenizer_path(name: str) -> str:
@@ -19,60 +25,65 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, str]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
+def _letter_bytes() -> dict[str, int]:
+    """The byte that each printable character of a byte-level vocabulary stands for."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 class WordEncoder:
-    """Encodes texts word by word with a vocabulary that drops white space.
+    """Encodes texts word by word with a byte-level vocabulary whose last token of a word ends in ``</w>``.
 
-    White space always separates tokens of such a vocabulary, so a text's ids
-    are those of its words in order, and repeated words are encoded once.
+    White space always separates tokens of such a vocabulary, so a text's ids are
+    those of its words in order, and repeated words are encoded once.  No token
+    holds a space, so a space can stand for the end of a word: the vocabulary
+    then is one of plain byte strings, with ids in the order in which they are
+    merged.  Words beyond ASCII and Latin letters go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.full = Tokenizer.from_file(path)
-        self.model, self.letters = self.full.model, _byte_letters()
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        of, plain = _letter_bytes(), {}
+        for token, i in vocabulary.items():
+            core = token.removesuffix("</w>")
+            if not token.startswith("<|"):
+                plain[bytes(of[c] for c in core) + b" " * (core != token)] = i
+        self.plain = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=plain, special_tokens={})
         self.words: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
-        self.marks = {mark: self._whole(mark) for mark in _MARKS}
-
-    def _whole(self, text: bytes) -> bytes:
-        return np.array(self.full.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        self.held = 0
 
     def _word(self, word: bytes) -> bytes:
         known = self.older.get(word)
         if known is not None:
             return known
-        end = self.marks.get(word[-1:], b"")
-        core = word[:-1] if end else word
-        text = core.decode("utf-8", "replace").lower()
-        if not _PLAIN.fullmatch(text):
-            return self._whole(word)
-        ids = self.words.get(core) or self.older.get(core)
-        if ids is None:
-            letters = text if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
-            ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
-        return ids + end
+        text = word.decode("utf-8", "replace")
+        if b"<|" in word or not _PLAIN.fullmatch(text):
+            ids = self.full.encode(text, add_special_tokens=False).ids
+        else:
+            text = text.lower()
+            ids = self.plain.encode_ordinary(f"{text if word.isalpha() else ' '.join(_PIECES.findall(text))} ")
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
         # Only special tokens, such as <|endoftext|>, depend on the case of ASCII letters.
         words = (text if b"<|" in text else text.lower()).split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > CACHED_WORDS // 2:
-                self.older, self.words = self.words, {}
-            for word in set(words).difference(self.words):
-                self.words[word] = self._word(word)
-            return b"".join(map(self.words.__getitem__, words))
+        missing = set(words).difference(self.words)
+        if missing and self.held > CACHE_BYTES // 2:
+            self.older, self.words, self.held = self.words, {}, 0
+            missing = set(words)
+        for word in missing:
+            ids = self.words[word] = self._word(word)
+            self.held += len(word) + len(ids) + _ENTRY_BYTES
+        return b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
