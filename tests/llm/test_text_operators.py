@@ -4,6 +4,7 @@ All texts here, personal data and insults included, are made up for the tests.
 """
 
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -132,3 +133,14 @@ def test_classifiers_on_rows_held_out(spark, data_root, docs, empty):
 def test_insults_are_found_in_capitals():
     named = dict(zip(toxicity.FEATURES, toxicity.features(b"YOU IDIOT!! ", {})))
     assert named["insults"] == 1 and named["addressed"] == 1 and re.fullmatch("[0-9.]+", str(named["capitals"]))
+
+
+def test_word_encoder_gives_the_ids_of_the_whole_tokenizer():
+    encoder = word_encoder(tokenizer_path("word_bpe_49k.json"))
+    rng = random.Random(5)
+    # Texts made up for the test, odd characters and broken-up special tokens included.
+    texts = ["", "Don't 'S it's'", "a<|endoftext|>b <|ENDOFTEXT|> <|", "e\u0301 \u00c9T\u00c9 x\xa0y \x1c \x85 \x7f", "\u65e5\u672c\u8a9e 12,3.5e-7 a||b"]
+    texts += ["".join(rng.choice("etaoinshrdlu ETAOIN \u00e9\u00fc\u0301 '.,|<>-_12\n\u00a0") for _ in range(200)) for _ in range(300)]
+    for text in texts:
+        ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
+        assert ids == encoder.full.encode(text, add_special_tokens=False).ids
