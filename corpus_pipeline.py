@@ -16,6 +16,10 @@ from checkoutlens.llm.storage import join_by_size, stored
 from checkoutlens.llm.tokens import tokenizer_path
 
 
+# Near copies share this percentage of their runs of so many words.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``dropped``; a row without an id stays."""
     dropped = stored(dropped.where("doc_id is not null").select("doc_id").distinct(), "pipeline-dropped")
@@ -38,7 +42,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by similar word shingles."""
-    return _without(docs, ngram_join.similar_documents(docs).where("doc_id != component_id"))
+    return _without(docs, ngram_join.similar_documents(docs, words=NEAR_WORDS, percent=NEAR_PERCENT).where("doc_id != component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

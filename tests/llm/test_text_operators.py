@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from checkoutlens.llm import decontamination, exact_dedup, language, licenses, ngram_join, packing, personal_data, quality, token_counts, toxicity
 from checkoutlens.llm.tokens import tokenizer_path, word_encoder
 
@@ -61,6 +62,13 @@ def test_similar_documents(docs, empty):
     assert ngram_join.similar_documents(empty).isEmpty()
 
 
+def test_near_copies_with_an_added_paragraph_are_dropped(spark):
+    words = lambda of, n: " ".join(f"{of}{i}" for i in range(n))
+    texts = [words("w", 100), f"{words('w', 100)} {words('added', 15)}", f"{words('w', 100)} {words('other', 60)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
 def test_packing_is_a_round_trip(docs, empty):
     path = tokenizer_path("word_bpe_49k.json")
     pieces = packing.packed_documents(docs, path, with_ids=True).collect()
