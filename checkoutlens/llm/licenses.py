@@ -3,12 +3,16 @@
 Each rule is a regular expression for one license, with a priority.  A rule
 runs only on texts that hold its keyword.  Where detections overlap, the one of
 higher priority (then the longer one) suppresses those inside its span.
+Notices are often wrapped inside comments, so any white space and comment marks
+between two words count as one space.
 Beside the rules, plain phrases are found wherever their words stand in a row.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +23,8 @@ from checkoutlens.llm.text import batch_of, documents, map_rows, raw_texts
 # Phrase -> label, found as consecutive words.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+# What may stand between the name of a GNU license and its version.
+_GNU = r",? ?(?:\(a?l?gpl\) ?)?(?:as published by the free software foundation[,;:] ?(?:either )?)?(?:version |v)"
 # Label, keyword that any mention holds, pattern of the license's name.
 LICENSES = (
     ("apache-2.0", "apache", r"apache(?: software)?(?: license)?,? ?(?:version |v)?2(?:\.0)?"),
@@ -33,20 +39,20 @@ LICENSES = (
     ("bsd", "bsd", r"bsd(?: license)?\b"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?:,? version 3| v3)?"),
     ("agpl-3.0", "agpl", r"agpl(?:[ -]?v?3(?:\.0)?)?"),
-    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license,? ?(?:version |v)2\.1"),
-    ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public license,? ?(?:version |v)3"),
+    ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public license{_GNU}2\.1"),
+    ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public license{_GNU}3"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
     ("lgpl-2.1", "lgpl", r"lgpl[ -]?v?2\.1"),
     ("lgpl-3.0", "lgpl", r"lgpl[ -]?v?3(?:\.0)?"),
-    ("gpl-2.0", "general public", r"(?:gnu )?general public license,? ?(?:\(gpl\) )?(?:version |v)2"),
-    ("gpl-3.0", "general public", r"(?:gnu )?general public license,? ?(?:\(gpl\) )?(?:version |v)3"),
+    ("gpl-2.0", "general public", rf"(?:gnu )?general public license{_GNU}2"),
+    ("gpl-3.0", "general public", rf"(?:gnu )?general public license{_GNU}3"),
     ("gpl-2.0", "gpl", r"\bgpl[ -]?v?2(?:\.0)?"),
     ("gpl-3.0", "gpl", r"\bgpl[ -]?v?3(?:\.0)?"),
     ("mpl-1.1", "mozilla", r"mozilla public license,? ?(?:version |v)?1\.1"),
     ("mpl-2.0", "mozilla", r"mozilla public license(?:,? ?(?:version |v)?2\.0)?"),
     ("mpl-2.0", "mpl", r"\bmpl[ -]?v?2\.0"),
-    ("epl-1.0", "eclipse", r"eclipse public license,? ?(?:-? ?v|version )?1\.0"),
-    ("epl-2.0", "eclipse", r"eclipse public license(?:,? ?(?:-? ?v|version )?2\.0)?"),
+    ("epl-1.0", "eclipse", r"eclipse public license,? ?(?:-? ?v ?|version )?1\.0"),
+    ("epl-2.0", "eclipse", r"eclipse public license(?:,? ?(?:-? ?v ?|version )?2\.0)?"),
     ("cddl-1.0", "cddl", r"\bcddl(?:[ -]1\.0)?"),
     ("cddl-1.0", "common development", r"common development and distribution license"),
     ("eupl-1.2", "european union", r"european union public licen[cs]e"),
@@ -75,11 +81,16 @@ LICENSES = (
     ),
 )
 
+# Priority of a name that no lead-in comes before: it counts if it says "license" and has its lines to itself.
+TITLE = 40
+_LINE_START = re.compile(r"(?:^|\n)[^\w\n]*(?:the )?(?:gnu )?$")
+_LINE_END = re.compile(r"[^\w\n(,-]*(?:\([^)\n]*\)|[,-][^\n]{0,60}[0-9])?[^\w\n]*(?:\n|$)")
 # How a license is named, from the most to the least certain: priority, text before and after the name.
 FORMS = (
     (90, r"spdx-license-identifier: ?", ""),
-    (70, r"(?:licensed|released|distributed|available|published|provided)(?: \w+){0,3} under (?:the )?(?:terms of (?:the )?)?", r"(?: licen[cs]e)?"),
+    (70, r"(?:licensed|released|(?:re)?distributed?|modify|modified|available|published|provided)(?: \w+){0,3} under (?:the )?(?:terms of (?:the )?)?", r"(?: licen[cs]e)?"),
     (50, r"licen[cs]e: ?(?:the )?", ""),
+    (TITLE, r"\b", r"(?: licen[cs]e)?"),
 )
 
 # Sentences that only one license holds.
@@ -97,8 +108,10 @@ TEXTS = (
     ("zlib", "as-is", r"this software is provided 'as-is', without any express or implied"),
     ("bsl-1.0", "boost.org", r"www\.boost\.org/license_1_0"),
 )
-# A text without any of these holds no detection and skips all rules.
-ANCHORS = (b"licen", b"hereby granted", b"redistribution", b"public domain", b"publicdomain", b"mozilla.org", b"as-is", b" under ")
+# A text without any of these holds no detection and skips all rules.  Single words, as lines may break between two.
+ANCHORS = (b"licen", b"hereby", b"redistribution", b"domain", b"mozilla.org", b"as-is", b"under")
+# White space and comment marks between two words, unless they are a single space.
+_GAP = re.compile(r"(?:[^\S ]| (?=[\s*#/;%>|!]|--))(?:[\s*#/;%>|!]|--)*")
 
 
 class Rule(NamedTuple):
@@ -114,10 +127,35 @@ def rules() -> list[Rule]:
     return named + [Rule(label, word, re.compile(text), 60) for label, word, text in TEXTS]
 
 
+def _unwrapped(text: str) -> tuple[str, Callable[[int], int]]:
+    """``text`` with one space for each gap between words, and a function from a
+    place in it to the place in ``text``."""
+    parts, starts, moved, at, length = [], [0], [0], 0, 0
+    for gap in _GAP.finditer(text):
+        parts.append(text[at : gap.start()])
+        length += gap.start() - at + 1
+        at = gap.end()
+        starts.append(length)
+        moved.append(at - length)
+    parts.append(text[at:])
+    return " ".join(parts), lambda i: i + moved[bisect_right(starts, i) - 1]
+
+
+def _is_title(text: str, start: int, end: int) -> bool:
+    """Whether nothing but marks, a version or a date shares the lines of a license's name."""
+    return "licen" in text[start:end] and bool(_LINE_START.search(text[max(0, start - 80) : start]) and _LINE_END.match(text[end : end + 160]))
+
+
 def detect(text: str, ordered: list[Rule]) -> list[tuple[int, int, str, int]]:
     """Start, end, label and priority of the detections in a lower-case text."""
-    held = {word for word in {r.keyword for r in ordered} if word in text}
-    found = [(r.priority, m.end() - m.start(), -i, m.start(), m.end(), r.label) for i, r in enumerate(ordered) if r.keyword in held for m in r.pattern.finditer(text)]
+    flat, place = _unwrapped(text)
+    held = {word for word in {r.keyword for r in ordered} if word in flat}
+    found = []
+    for i, r in enumerate(ordered):
+        for m in r.pattern.finditer(flat) if r.keyword in held else ():
+            start, end = place(m.start()), place(m.end() - 1) + 1
+            if r.priority != TITLE or _is_title(text, start, end):
+                found.append((r.priority, end - start, -i, start, end, r.label))
     kept: list[tuple[int, int, str, int]] = []
     for priority, _, _, start, end, label in sorted(found, reverse=True):
         if not any(a <= start and end <= b for a, b, _, _ in kept):

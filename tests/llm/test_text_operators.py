@@ -120,6 +120,26 @@ def test_licenses(docs, empty):
     assert [d[2] for d in licenses.detect("licensed under the apache license, version 2.0", rules)] == ["apache-2.0"]
 
 
+def test_licenses_in_wrapped_notices_and_titles():
+    rules = licenses.rules()
+    found = lambda text: {text[start:end]: label for start, end, label, _ in licenses.detect(text, rules)}
+    gnu = "you can redistribute it and/or modify{0}it under{0}the terms of the gnu {1}{0}general public{0}license as published by the free software{0}foundation; either version {2} of the license."
+    for gap in (" ", "\n", "\n * ", "\r\n  # ", "\n//", "\n-- "):
+        assert set(found(gnu.format(gap, "lesser", "2.1")).values()) == {"lgpl-2.1"}
+        assert set(found(gnu.format(gap, "affero", "3")).values()) == {"agpl-3.0"}
+        assert set(found(gnu.format(gap, "", "2").replace("  ", " ")).values()) == {"gpl-2.0"}
+        assert set(found(f"permission is{gap}hereby{gap}granted, free of{gap}charge, to any person").values()) == {"mit"}
+    assert found("  gnu lesser general public license\n   version 3, 29 june 2007\n") == {"gnu lesser general public license\n   version 3": "lgpl-3.0"}
+    assert found("# the mit license (mit)\n\ncopyright") == {"mit license": "mit"}
+    assert found("eclipse public license - v 1.0") == {"eclipse public license - v 1.0": "epl-1.0"}
+    assert not found("we compared the mit license with others") and not found("mit\n")
+
+
+def test_wrapped_license_notice_in_a_document(spark):
+    text = "modify it\nunder\nthe terms of the GNU Lesser General Public\nLicense"
+    assert licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == "gpl,lgpl"
+
+
 def test_classifiers_on_rows_held_out(spark, data_root, docs, empty):
     read = lambda name: spark.read.parquet(os.path.join(data_root, "sf0.01", f"{name}.parquet"))
     texts, labels = read("documents"), read("labels")
