@@ -95,6 +95,15 @@ def test_personal_data(docs, empty):
     assert personal_data.learn(empty) is None and personal_data.personal_data(empty, None).isEmpty()
 
 
+def test_looser_personal_data(spark):
+    # Made-up contacts; the second sample has no strict span to learn from.
+    loose = "call (555) 123-4567 or 555-123-4567, write to jo.doe [at] example [dot] org on 2024-01-15, item 20394857, version 300.12.14.15, card 4111 1111 1111 1112"
+    for other in ("mail a@b.com or call +1 (443) 555-5793", "nothing here"):
+        texts = spark.createDataFrame([(1, loose), (2, other)], "doc_id long, text string")
+        rows = personal_data.personal_data(texts, personal_data.learn(texts)).where("doc_id = 1").first()
+        assert [s.value for s in rows.spans if not s.strict] == ["(555) 123-4567", "555-123-4567", "jo.doe [at] example [dot] org"]
+
+
 def test_benchmark_items_inside_documents(spark, docs, empty):
     items = spark.createDataFrame([(1, " ".join(f"W{i}," for i in range(10, 28))), (2, "w1 w2"), (3, None), (4, " ".join(f"q{i}" for i in range(9)))], "item_id int, text string")
     got = {(r.doc_id, r.item_id, r.containment) for r in decontamination.contained_items(docs, items).collect()}
