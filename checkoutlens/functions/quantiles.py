@@ -32,6 +32,8 @@ SKETCH_ACCURACY = 100_000
 # The sketch guarantees a rank error of at most n / accuracy; ten times that
 # leaves a wide margin for merged sketches.
 BRACKET_SLACK = 10.0 / SKETCH_ACCURACY
+# Names of the columns that the computation adds beside those of the caller.
+HELPER = "_percentile_"
 
 
 def percentiles(
@@ -44,61 +46,64 @@ def percentiles(
     """Exact percentiles with linear interpolation between order statistics.
 
     For each name -> p of ``probs``, the value at 0-based rank p*(n-1) over the
-    non-null values of ``value`` in each group of ``by``.  Returns one row per
-    group that has at least one non-null value: ``by`` columns, ``n`` and one
-    double column per name.
+    non-null values of ``value`` in each group of ``by``; null is a group of its
+    own.  Returns one row per group that has at least one non-null value: ``by``
+    columns, ``n`` and one double column per name.
     """
     by = list(by)
+    if clash := [c for c in by if c.startswith(HELPER)]:
+        raise ValueError(f"group columns may not start with {HELPER}: {clash}")
+    col = lambda name: F.col(HELPER + name)
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    vals = df.select(*by, v.cast("double").alias(HELPER + "v")).where(col("v").isNotNull() & ~F.isnan(col("v")))
     slack = max(BRACKET_SLACK, 10.0 / accuracy)
-
-    names = list(probs)
-    sketch_probs: list[float] = []
-    for name in names:
-        p = probs[name]
-        sketch_probs += [max(0.0, p - slack), min(1.0, p + slack)]
+    sketch_probs = [q for p in probs.values() for q in (max(0.0, p - slack), min(1.0, p + slack))]
 
     stats = vals.groupBy(*by).agg(
-        F.count("_v").alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", sketch_probs, accuracy).alias("_sk"),
+        F.count("*").alias(HELPER + "n"),
+        F.min(col("v")).alias(HELPER + "min"),
+        F.max(col("v")).alias(HELPER + "max"),
+        F.percentile_approx(col("v"), sketch_probs, accuracy).alias(HELPER + "sketch"),
     )
-    small = F.col("_n") < F.lit(accuracy)
-    bracket_cols = []
-    for j, name in enumerate(names):
-        p = probs[name]
-        rank = F.lit(p) * (F.col("_n") - 1).cast("double")
-        lo_rank = F.floor(rank)
-        bracket_cols += [
-            F.when(small, F.col("_min")).otherwise(F.col("_sk")[2 * j]).alias(f"_lo{j}"),
-            F.when(small, F.col("_max")).otherwise(F.col("_sk")[2 * j + 1]).alias(f"_hi{j}"),
-            lo_rank.cast("long").alias(f"_r{j}"),
-            (rank - lo_rank).alias(f"_f{j}"),
+    small = col("n") < F.lit(accuracy)
+    brackets = [col("n")]
+    for j, p in enumerate(probs.values()):
+        rank = F.lit(p) * (col("n") - 1).cast("double")
+        brackets += [
+            F.when(small, col("min")).otherwise(col("sketch")[2 * j]).alias(f"{HELPER}lo{j}"),
+            F.when(small, col("max")).otherwise(col("sketch")[2 * j + 1]).alias(f"{HELPER}hi{j}"),
+            F.floor(rank).cast("long").alias(f"{HELPER}rank{j}"),
+            (rank - F.floor(rank)).alias(f"{HELPER}part{j}"),
         ]
-    brackets = stats.select(*by, "_n", *bracket_cols)
 
     # Equal values meet before they are gathered, so a value that fills half of
     # a group is one entry.
-    distinct = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
-    joined = with_scalars(distinct, brackets) if not by else distinct.join(brackets, by)
-    aggs = [F.first("_n").alias("_n")]
-    for j in range(len(names)):
-        lo, hi = F.col(f"_lo{j}"), F.col(f"_hi{j}")
+    distinct = vals.groupBy(*by, col("v")).agg(F.count("*").alias(HELPER + "c"))
+    if by:
+        keys = {c: f"{HELPER}by{i}" for i, c in enumerate(by)}
+        ranges = stats.select(*[F.col(c).alias(k) for c, k in keys.items()], *brackets)
+        joined = distinct.join(ranges, [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]).drop(*keys.values())
+    else:
+        joined = with_scalars(distinct, stats.select(*brackets))
+    aggs = [F.first(col("n")).alias("n")]
+    for j in range(len(probs)):
+        lo, hi, held = col(f"lo{j}"), col(f"hi{j}"), F.struct(col("v").alias("v"), col("c").alias("c"))
         aggs += [
-            F.first(f"_r{j}").alias(f"_r{j}"),
-            F.first(f"_f{j}").alias(f"_f{j}"),
-            F.coalesce(F.sum(F.when(F.col("_v") < lo, F.col("_c"))), F.lit(0)).alias(f"_below{j}"),
-            F.array_sort(F.collect_list(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.struct("_v", "_c")))).alias(f"_slice{j}"),
+            F.first(col(f"rank{j}")).alias(f"{HELPER}rank{j}"),
+            F.first(col(f"part{j}")).alias(f"{HELPER}part{j}"),
+            F.coalesce(F.sum(F.when(col("v") < lo, col("c"))), F.lit(0)).alias(f"{HELPER}below{j}"),
+            F.array_sort(F.collect_list(F.when(col("v").between(lo, hi), held))).alias(f"{HELPER}slice{j}"),
         ]
     picked = joined.groupBy(*by).agg(*aggs)
 
-    out = [*[F.col(b) for b in by], F.col("_n").alias("n")]
-    for j, name in enumerate(names):
-        first = _at_rank(f"_slice{j}", f"_r{j} - _below{j}")
-        second = F.coalesce(_at_rank(f"_slice{j}", f"_r{j} - _below{j} + 1"), first)
-        out.append((first + F.col(f"_f{j}") * (second - first)).alias(name))
+    out = [*[F.col(b) for b in by], F.col("n")]
+    for j, name in enumerate(probs):
+        at = f"{HELPER}rank{j} - {HELPER}below{j}"
+        first = _at_rank(f"{HELPER}slice{j}", at)
+        missed = F.expr(f"{at} < 0") | first.isNull()
+        first = F.when(missed, F.raise_error(F.lit(f"the sketch missed the rank of {name}")).cast("double")).otherwise(first)
+        second = F.coalesce(_at_rank(f"{HELPER}slice{j}", at + " + 1"), first)
+        out.append((first + col(f"part{j}") * (second - first)).alias(name))
     return picked.select(*out)
 
 
@@ -106,7 +111,7 @@ def _at_rank(counts: str, rank: str) -> Column:
     """The value at a 0-based rank of a sorted array of values and their counts."""
     return F.expr(f"""
         aggregate({counts}, named_struct('seen', 0L, 'v', cast(null as double)),
-            (a, x) -> named_struct('seen', a.seen + x._c, 'v', if(a.v is null and a.seen + x._c > {rank}, x._v, a.v)), a -> a.v)""")
+            (a, x) -> named_struct('seen', a.seen + x.c, 'v', if(a.v is null and a.seen + x.c > {rank}, x.v, a.v)), a -> a.v)""")
 
 
 def median(df: DataFrame, value: str | Column, by: Sequence[str] = (), name: str = "median") -> DataFrame:

@@ -69,3 +69,11 @@ def test_percentiles_of_a_million_values_half_of_them_equal(spark):
     got = percentiles(df, "v", {"q1": 0.25, "mid": 0.5, "q3": 0.75}, by=["g"]).first()
     values = np.where(np.arange(n) % 2 == 0, 0.0, np.arange(n, dtype=float))
     assert (got.q1, got.mid, got.q3) == tuple(np.quantile(values, [0.25, 0.5, 0.75]))
+
+
+def test_percentiles_keep_a_null_group_and_refuse_clashing_names(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 4.0), ("x", 2.0)], "_v string, v double")
+    got = {r._v: r.mid for r in percentiles(df, "v", {"mid": 0.5}, by=["_v"]).collect()}
+    assert got == {None: 2.5, "x": 2.0}
+    with pytest.raises(ValueError):
+        percentiles(df.withColumnRenamed("_v", "_percentile_v"), "v", {"mid": 0.5}, by=["_percentile_v"])
