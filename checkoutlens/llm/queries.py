@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkoutlens.llm import decontamination, exact_dedup, language, licenses, ngram_join, packing, personal_data, quality, toxicity
+from checkoutlens.llm import decontamination, exact_dedup, language, licenses, line_dedup, ngram_join, packing, personal_data, quality, toxicity
 from checkoutlens.llm.tokens import tokenizer_path
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -81,3 +81,30 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses that each document names."""
     return licenses.scan_licenses(table(spark, data_dir, "documents")).drop("detections")
+
+
+def lines_kept_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier one holds."""
+    docs = table(spark, data_dir, "documents")
+    kept = line_dedup.LineIndex.empty(spark).add(docs).without_repeats(docs)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """The runs of ``periodic_runs.collapse_runs`` in figures: their number, the one that
+    holds its period most often (the first of equals), and digests of all runs
+    and of the text that stays."""
+    most = F.expr("""aggregate(runs, cast(null as struct<start: long, length: long, period: long>),
+        (a, r) -> if(a is null or r.length * a.period > a.length * r.period, r, a))""")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def repair_digests(repaired: DataFrame) -> DataFrame:
+    """The result of ``conversations.repair_conversations`` with a digest in place of the turns."""
+    lines = F.expr("array_join(transform(turns, t -> concat(t.role, ':', t.text)), '\\n')")
+    return repaired.withColumn("repaired_sha256", F.sha2(lines, 256)).drop("turns")

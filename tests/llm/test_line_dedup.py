@@ -6,7 +6,6 @@ All texts are made up for the tests.
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from checkoutlens.llm import line_dedup
 from checkoutlens.llm.line_dedup import LineIndex
