@@ -37,19 +37,21 @@ def kpi_totals(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """The twelve totals per group (``by`` non-empty), plus distinct repeat users
     for the scorecard."""
     by = list(by)
-    totals = df.groupBy(*by).agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_sessions"),
-        sum0("has_purchase").cast("bigint").alias("total_purchases"),
-        sum0("has_add_to_cart").cast("bigint").alias("total_carts"),
-        sum0("has_begin_checkout").cast("bigint").alias("total_checkouts"),
-        sum0("has_payment_attempt").cast("bigint").alias("total_payment_attempts"),
-        sum0("gross_amount").cast("double").alias("gross_revenue"),
-        sum0("net_amount").cast("double").alias("net_revenue"),
-        sum0("margin_proxy").cast("double").alias("total_margin_proxy"),
-        sum0("discount_amount").cast("double").alias("total_discount"),
-        F.count_distinct("user_id").cast("bigint").alias("total_users"),
-        sum0("repeat_rate_flag").cast("bigint").alias("repeat_users"),
-        F.count_distinct(F.when(F.col("repeat_rate_flag") == 1, F.col("user_id"))).cast("bigint").alias("repeat_distinct_users"),
+    sums = {
+        "total_purchases": "has_purchase", "total_carts": "has_add_to_cart", "total_checkouts": "has_begin_checkout",
+        "total_payment_attempts": "has_payment_attempt", "gross_revenue": "gross_amount", "net_revenue": "net_amount",
+        "total_margin_proxy": "margin_proxy", "total_discount": "discount_amount", "repeat_users": "repeat_rate_flag",
+    }
+    kinds = {k: "double" if "amount" in c or "margin" in c else "bigint" for k, c in sums.items()}
+    # One row per user first: users are then counted without a distinct pass.
+    users = df.groupBy(*by, "user_id").agg(
+        F.count(F.lit(1)).alias("total_sessions"), *[F.sum(c).alias(k) for k, c in sums.items()], F.max("repeat_rate_flag").alias("_repeats")
+    )
+    totals = users.groupBy(*by).agg(
+        F.sum("total_sessions").cast("bigint").alias("total_sessions"),
+        *[sum0(k).cast(kind).alias(k) for k, kind in kinds.items()],
+        F.count("user_id").cast("bigint").alias("total_users"),
+        F.count_if(F.col("user_id").isNotNull() & (F.col("_repeats") == 1)).cast("bigint").alias("repeat_distinct_users"),
     )
     med = percentiles(df, "time_to_purchase_sec", {"median_time": 0.5}, by).drop("n")
     return totals.join(med, by, "left")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from checkoutlens.functions.columns import inline_scalars, sum0
 from checkoutlens.functions.quantiles import percentiles
 from checkoutlens.functions.text import normalize_string_columns
+from checkoutlens.operators.cleaning import GUEST
 from checkoutlens.sources.schemas import DIM_USERS, FACT_ORDERS, FACT_SESSIONS, conform
 
 FUNNEL_STEPS = ("product_view", "add_to_cart", "begin_checkout", "payment_attempt", "purchase")
@@ -188,20 +189,24 @@ def assign_value_bands(users: DataFrame, revenue: str) -> DataFrame:
     return inline_scalars(users, edges).withColumn("user_value_band", band).drop("e1", "e2")
 
 
-def dim_users(shoppers: DataFrame, sessions_mart: DataFrame, orders_mart: DataFrame) -> DataFrame:
-    """User dimension: shopper attributes with lifetime sessions and orders, first
-    and last order, repeat flag and value band.  Guests have no row."""
+def user_totals(shoppers: DataFrame, sessions_mart: DataFrame, orders_mart: DataFrame) -> DataFrame:
+    """Per shopper row: its attributes, lifetime sessions and orders, first and last
+    order, repeat flag and ``total_net_revenue`` in whole rupees.  Guests have no row."""
     sess = sessions_mart.groupBy("user_id").agg(F.count(F.lit(1)).alias("lifetime_sessions"))
     orders = user_order_totals(orders_mart)
     df = shoppers.join(sess, "user_id", "left").join(orders, "user_id", "left")
-    df = df.withColumns(
+    return df.withColumns(
         {
             "lifetime_sessions": F.coalesce(F.col("lifetime_sessions"), F.lit(0)).cast("bigint"),
             "lifetime_orders": F.coalesce(F.col("lifetime_orders"), F.lit(0)).cast("bigint"),
             "total_net_revenue": F.coalesce(F.col("_net").cast("bigint"), F.lit(0).cast("bigint")),
         }
     ).withColumn("repeat_rate_flag", (F.col("lifetime_orders") >= 2).cast("int"))
-    return conform(assign_value_bands(df, "total_net_revenue"), DIM_USERS)
+
+
+def dim_users(shoppers: DataFrame, sessions_mart: DataFrame, orders_mart: DataFrame) -> DataFrame:
+    """User dimension: ``user_totals`` with the value band."""
+    return conform(assign_value_bands(user_totals(shoppers, sessions_mart, orders_mart), "total_net_revenue"), DIM_USERS)
 
 
 VARIANT_LABELS = {"not-eligible": "Baseline", "a": "Variant A", "b": "Variant B"}
@@ -227,6 +232,11 @@ ORDER_COLUMNS = (
 )
 
 
+def bare_orders(orders: DataFrame) -> DataFrame:
+    """Cleaned orders in the columns of the order mart, those of the basket null."""
+    return orders.select(*[F.col(f.name) if f.name in orders.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_ORDERS.fields])
+
+
 def session_orders(orders_mart: DataFrame) -> DataFrame:
     """One row per visit with orders: the first order's attributes by
     (order_ts, order_id), nulls last, and the sum of non-null margins."""
@@ -254,14 +264,38 @@ MASTER_COLUMNS = (
 )
 
 
+# Tasks that share the visits of guests in a join by user.
+GUEST_TASKS = 64
+
+
+def attach_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
+    """``sessions`` with the columns of their user's rows, null without one.  Guests
+    share one id and a tenth of the visits, so their key is spread over tasks."""
+    guest = F.col("user_id") == GUEST
+    part = F.when(guest, F.pmod(F.hash("session_id"), F.lit(GUEST_TASKS))).otherwise(0)
+    parts = F.explode(F.sequence(F.lit(0), F.when(guest, GUEST_TASKS - 1).otherwise(0)))
+    joined = sessions.withColumn("_part", part).join(users.withColumn("_part", parts), ["user_id", "_part"], "left")
+    return joined.drop("_part")
+
+
+def repeat_listed(sessions: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """``sessions`` with each row as often as its user is listed, once if it isn't:
+    the rows of ``attach_users`` without its columns.  Few users are listed twice."""
+    twice = shoppers.groupBy("user_id").agg(F.count("*").cast("int").alias("_listed")).where("_listed > 1")
+    copies = F.explode(F.array_repeat(F.lit(0), F.coalesce("_listed", F.lit(1))))
+    return attach_users(sessions, twice).withColumn("_copy", copies).drop("_copy", "_listed")
+
+
+def with_labels(sessions: DataFrame) -> DataFrame:
+    """``sessions`` with their arm label and the week they started in."""
+    return sessions.withColumns({"variant_label": variant_label("variant"), "week": week_start("start_ts")})
+
+
 def master_sessions(sessions_mart: DataFrame, users_mart: DataFrame, orders_mart: DataFrame) -> DataFrame:
-    """The wide session table every analysis reads: sessions with their user's
-    attributes, their first order's basket, summed margin, arm label and week.
+    """The wide session table: sessions with their user's attributes, their first
+    order's basket, summed margin, arm label and week.
 
     Orders are reduced to one row per visit first, so the session grain holds.
-    The ``guest`` user is a hot key on the session side only; adaptive skew
-    join splitting handles it.
     """
-    df = sessions_mart.join(users_mart, "user_id", "left").join(session_orders(orders_mart), "session_id", "left")
-    df = df.withColumns({"variant_label": variant_label("variant"), "week": week_start("start_ts")})
-    return df.select(*MASTER_COLUMNS)
+    df = attach_users(sessions_mart, users_mart).join(session_orders(orders_mart), "session_id", "left")
+    return with_labels(df).select(*MASTER_COLUMNS)

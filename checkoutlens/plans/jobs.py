@@ -19,13 +19,38 @@ from checkoutlens.operators import campaigns, cleaning, dashboard, experiment, f
 from checkoutlens.plans.pipeline import ShopPipeline, checkpoint_root, materialize
 from checkoutlens.sources import marts_io
 from checkoutlens.sources.raw import read_raw_table
-from checkoutlens.sources.schemas import RAW_TABLES
+from checkoutlens.sources.schemas import FACT_SESSIONS
+
+# Columns of the wide session table that each analysis reads.
+FLAGS = tuple(f"has_{step}" for step in marts.FUNNEL_STEPS)
+TIMES = ("time_to_cart_sec", "time_to_checkout_sec", "time_to_payment_sec", "time_to_purchase_sec")
+HEADLINE = ("variant", "has_purchase", "net_amount", "has_begin_checkout")
+SEGMENTS = ("device", "channel", "is_new_user", "city_tier", "segment", "top_category")
+HTE = ("variant", "has_purchase", "channel", "is_new_user", "city_tier")
+KPIS = (
+    "week", "variant_label", "user_id", *FLAGS, "gross_amount", "net_amount", "discount_amount", "margin_proxy",
+    "repeat_rate_flag", "time_to_purchase_sec",
+)
+CELLS = ("session_id", "device", "channel", "variant", "has_purchase", "net_amount")
+MEMBERS = ("channel", "city_tier", "is_new_user", "segment")
 
 
 def _p(spark: SparkSession, data_dir: str) -> ShopPipeline:
     return ShopPipeline(spark, data_dir)
 
 
+def _sessions(spark: SparkSession, data_dir: str, *columns: str, passes: int = 1) -> DataFrame:
+    """``columns`` of the wide session table, written first if read in several ``passes``."""
+    df = _p(spark, data_dir).session_table(*dict.fromkeys(columns))
+    return materialize(df, "sessions") if passes > 1 else df
+
+
+def _facts(spark: SparkSession, data_dir: str, *columns: str, passes: int = 1) -> DataFrame:
+    """The same of the session mart."""
+    df = _p(spark, data_dir).session_facts(*dict.fromkeys(columns))
+    return materialize(df, "facts") if passes > 1 else df
+
+
 # ----------------------------------------------------------------- cleaning
 def _clean_one(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,162 +166,162 @@ def dashboard_extract(spark: SparkSession, data_dir: str, marts_dir: str | None
 
 # --------------------------------------------------------------- experiment
 def arm_summary(spark, data_dir):
-    return experiment.arm_summary(_p(spark, data_dir).master)
+    return experiment.arm_summary(_sessions(spark, data_dir, "variant", *experiment.SUMMARY_METRICS))
 
 
 def srm_check(spark, data_dir):
-    return experiment.srm_check(_p(spark, data_dir).master)
+    return experiment.srm_check(_sessions(spark, data_dir, "variant"))
 
 
 def balance_crosstab(spark, data_dir):
-    return experiment.balance_crosstab(_p(spark, data_dir).master)
+    return experiment.balance_crosstab(_sessions(spark, data_dir, "variant", "device", "channel"))
 
 
 def users_per_variant(spark, data_dir):
-    return experiment.users_per_variant(_p(spark, data_dir).fact_sessions)
+    return experiment.users_per_variant(_facts(spark, data_dir, "variant", "user_id"))
 
 
 def approx_users_per_variant(spark, data_dir):
-    return experiment.approx_users_per_variant(_p(spark, data_dir).fact_sessions)
+    return experiment.approx_users_per_variant(_facts(spark, data_dir, "variant", "user_id"))
 
 
 def ab_scorecard(spark, data_dir):
-    return experiment.ab_scorecard(_p(spark, data_dir).master)
+    return experiment.ab_scorecard(_sessions(spark, data_dir, *HEADLINE))
 
 
 def time_to_step_test(spark, data_dir):
-    return experiment.time_to_step_test(_p(spark, data_dir).master)
+    return experiment.time_to_step_test(_sessions(spark, data_dir, "variant", *TIMES, passes=2))
 
 
 # ----------------------------------------------------------------- segments
 def segment_sizes(spark, data_dir):
-    return segments.segment_sizes(_p(spark, data_dir).master)
+    return segments.segment_sizes(_sessions(spark, data_dir, *SEGMENTS))
 
 
 def segment_deep_dive(spark, data_dir):
-    return segments.segment_deep_dive(_p(spark, data_dir).master)
+    return segments.segment_deep_dive(_sessions(spark, data_dir, *SEGMENTS, *HEADLINE, "variant_label"))
 
 
 def top_segments(spark, data_dir):
-    return segments.top_segments(segments.segment_deep_dive(_p(spark, data_dir).master))
+    return segments.top_segments(segments.segment_deep_dive(_sessions(spark, data_dir, *SEGMENTS, *HEADLINE, "variant_label")))
 
 
 def hte_lift(spark, data_dir):
-    return segments.hte_lift(_p(spark, data_dir).master)
+    return segments.hte_lift(_sessions(spark, data_dir, *HTE))
 
 
 def best_worst_segment(spark, data_dir):
-    return segments.best_worst_segment(segments.hte_lift(_p(spark, data_dir).master))
+    return segments.best_worst_segment(segments.hte_lift(_sessions(spark, data_dir, *HTE)))
 
 
 # ------------------------------------------------------------------- funnel
 def funnel_counts(spark, data_dir):
-    return funnel.funnel_counts(_p(spark, data_dir).master)
+    return funnel.funnel_counts(_sessions(spark, data_dir, "variant_label", *FLAGS))
 
 
 def funnel_dropoff(spark, data_dir):
-    return funnel.funnel_dropoff(funnel.funnel_counts(_p(spark, data_dir).master))
+    return funnel.funnel_dropoff(funnel.funnel_counts(_sessions(spark, data_dir, "variant_label", *FLAGS)))
 
 
 def funnel_pct_of_first(spark, data_dir):
-    return funnel.funnel_pct_of_first(funnel.funnel_counts(_p(spark, data_dir).master))
+    return funnel.funnel_pct_of_first(funnel.funnel_counts(_sessions(spark, data_dir, "variant_label", *FLAGS)))
 
 
 def worst_funnel_step(spark, data_dir):
-    return funnel.worst_step(funnel.funnel_dropoff(funnel.funnel_counts(_p(spark, data_dir).master)))
+    return funnel.worst_step(funnel.funnel_dropoff(funnel.funnel_counts(_sessions(spark, data_dir, "variant_label", *FLAGS))))
 
 
 def dropoff_comparison(spark, data_dir):
-    return funnel.dropoff_comparison(_p(spark, data_dir).master)
+    return funnel.dropoff_comparison(_sessions(spark, data_dir, "variant_label", *FLAGS, *TIMES, passes=2))
 
 
 def top_conversion_leaks(spark, data_dir):
-    return funnel.top_leaks(funnel.dropoff_comparison(_p(spark, data_dir).master))
+    return funnel.top_leaks(funnel.dropoff_comparison(_sessions(spark, data_dir, "variant_label", *FLAGS, *TIMES, passes=2)))
 
 
 def median_time_to_step(spark, data_dir):
-    return funnel.median_time_to_step(_p(spark, data_dir).master)
+    return funnel.median_time_to_step(_sessions(spark, data_dir, "variant_label", *TIMES, passes=2))
 
 
 def time_to_step_distribution(spark, data_dir):
-    return funnel.time_to_step_distribution(_p(spark, data_dir).master)
+    return funnel.time_to_step_distribution(_sessions(spark, data_dir, "variant_label", *TIMES, passes=2))
 
 
 def stage_durations(spark, data_dir):
-    return funnel.stage_durations(_p(spark, data_dir).fact_sessions)
+    return funnel.stage_durations(_facts(spark, data_dir, "variant", *TIMES, passes=2))
 
 
 def speed_penalty(spark, data_dir):
-    return funnel.speed_penalty(_p(spark, data_dir).fact_sessions)
+    return funnel.speed_penalty(_facts(spark, data_dir, "variant", *TIMES, passes=2))
 
 
 def funnel_step_lift(spark, data_dir):
-    return funnel.funnel_step_lift(_p(spark, data_dir).fact_sessions)
+    return funnel.funnel_step_lift(_facts(spark, data_dir, "variant", *FLAGS))
 
 
 # --------------------------------------------------------------------- KPIs
 def segment_cvr(spark, data_dir):
-    return kpis.segment_cvr(_p(spark, data_dir).master)
+    return kpis.segment_cvr(_sessions(spark, data_dir, "variant_label", "has_purchase", "device", "channel"))
 
 
 def payment_success_by_method(spark, data_dir):
-    return kpis.payment_success_by_method(_p(spark, data_dir).master)
+    return kpis.payment_success_by_method(_sessions(spark, data_dir, "variant_label", "has_purchase", "has_payment_attempt", "payment_method"))
 
 
 def weekly_kpis(spark, data_dir):
-    return kpis.weekly_kpis(_p(spark, data_dir).master)
+    return kpis.weekly_kpis(_sessions(spark, data_dir, *KPIS, passes=2))
 
 
 def variant_kpis(spark, data_dir):
-    return kpis.variant_kpis(_p(spark, data_dir).master)
+    return kpis.variant_kpis(_sessions(spark, data_dir, *KPIS, passes=2))
 
 
 def kpi_scorecard(spark, data_dir):
-    return kpis.kpi_scorecard(_p(spark, data_dir).master)
+    return kpis.kpi_scorecard(_sessions(spark, data_dir, *KPIS, passes=2))
 
 
 def sliced_kpi_scorecard(spark, data_dir, members=kpis.DEFAULT_SLICE):
-    return kpis.sliced_kpi_scorecard(_p(spark, data_dir).master, members)
+    return kpis.sliced_kpi_scorecard(_sessions(spark, data_dir, *KPIS, *members, passes=2), members)
 
 
 def ccr_lift_vs_previous_week(spark, data_dir):
-    return kpis.ccr_lift_vs_previous_week(kpis.weekly_kpis(_p(spark, data_dir).master))
+    return kpis.ccr_lift_vs_previous_week(kpis.weekly_kpis(_sessions(spark, data_dir, *KPIS, passes=2)))
 
 
 def repeat_purchase_rates(spark, data_dir):
-    return kpis.repeat_purchase_rates(_p(spark, data_dir).master)
+    return kpis.repeat_purchase_rates(_sessions(spark, data_dir, "variant_label", "user_id", "repeat_rate_flag"))
 
 
 def approx_weekly_median_time(spark, data_dir):
-    return kpis.approx_weekly_median_time(_p(spark, data_dir).master)
+    return kpis.approx_weekly_median_time(_sessions(spark, data_dir, "week", "variant_label", "time_to_purchase_sec", passes=2))
 
 
 # ---------------------------------------------------------------- dashboard
 def segment_heatmap(spark, data_dir):
     p = _p(spark, data_dir)
-    verdict = dashboard.overall_verdict(experiment.ab_scorecard(p.master))
-    return dashboard.segment_heatmap(p.fact_sessions, verdict)
+    verdict = dashboard.overall_verdict(experiment.ab_scorecard(p.session_table(*HEADLINE)))
+    return dashboard.segment_heatmap(p.session_facts(*CELLS), verdict)
 
 
 def segment_rpes_lift(spark, data_dir):
-    return dashboard.segment_rpes_lift(_p(spark, data_dir).fact_sessions)
+    return dashboard.segment_rpes_lift(_facts(spark, data_dir, *CELLS))
 
 
 def rpes_percent_of_total(spark, data_dir):
-    return dashboard.rpes_percent_of_total(_p(spark, data_dir).fact_sessions)
+    return dashboard.rpes_percent_of_total(_facts(spark, data_dir, *CELLS))
 
 
 def lift_band(spark, data_dir):
-    return dashboard.lift_band(experiment.ab_scorecard(_p(spark, data_dir).master))
+    return dashboard.lift_band(experiment.ab_scorecard(_sessions(spark, data_dir, *HEADLINE)))
 
 
 def result_tiles(spark, data_dir, decision: str = "ITERATE", recommendation: str = ""):
-    return dashboard.result_tiles(experiment.ab_scorecard(_p(spark, data_dir).master), decision, recommendation)
+    return dashboard.result_tiles(experiment.ab_scorecard(_sessions(spark, data_dir, *HEADLINE)), decision, recommendation)
 
 
 def experiment_results(spark, data_dir, decision: str = "ITERATE", recommendation: str = "", csv_dir: str | None = None):
     """The result sheet of the experiment, also exported as CSV to ``csv_dir`` if given."""
-    m = _p(spark, data_dir).master
+    m = _sessions(spark, data_dir, *HEADLINE, "margin_proxy", passes=2)
     scorecard = materialize(experiment.ab_scorecard(m), "scorecard")
     sheet = dashboard.experiment_results(scorecard, impact.impact_scenarios(impact.impact_baseline(m), scorecard), decision, recommendation)
     if csv_dir:
@@ -306,16 +331,16 @@ def experiment_results(spark, data_dir, decision: str = "ITERATE", recommendatio
 
 # ------------------------------------------------------------------- impact
 def impact_baseline(spark, data_dir):
-    return impact.impact_baseline(_p(spark, data_dir).master)
+    return impact.impact_baseline(_sessions(spark, data_dir, *HEADLINE, "margin_proxy"))
 
 
 def impact_scenarios(spark, data_dir):
-    m = _p(spark, data_dir).master
+    m = _sessions(spark, data_dir, *HEADLINE, "margin_proxy", passes=2)
     return impact.impact_scenarios(impact.impact_baseline(m), experiment.ab_scorecard(m))
 
 
 def seasonal_projection(spark, data_dir):
-    m = _p(spark, data_dir).master
+    m = _sessions(spark, data_dir, *HEADLINE, *KPIS, passes=2)
     scen = impact.impact_scenarios(impact.impact_baseline(m), experiment.ab_scorecard(m))
     return impact.seasonal_projection(kpis.weekly_kpis(m), scen)
 
@@ -324,23 +349,23 @@ def seasonal_projection(spark, data_dir):
 
 # -------------------------------------------------------------------- pages
 def executive_summary(spark, data_dir, decision: str = "ITERATE", recommendation: str = ""):
-    return pages.executive_summary(_p(spark, data_dir).master, decision, recommendation)
+    return pages.executive_summary(_sessions(spark, data_dir, *HEADLINE, *KPIS, passes=2), decision, recommendation)
 
 
 def experiment_deep_dive(spark, data_dir, members=pages.PAGE_MEMBERS):
-    return pages.experiment_deep_dive(_p(spark, data_dir).master, members)
+    return pages.experiment_deep_dive(_sessions(spark, data_dir, *HEADLINE, *CELLS, "user_id", *(members or ()), passes=2), members)
 
 
 def funnel_dashboard(spark, data_dir):
-    sessions = _p(spark, data_dir).fact_sessions
+    sessions = _facts(spark, data_dir, *FACT_SESSIONS.fieldNames(), passes=2)
     return pages.funnel_dashboard(dashboard.funnel_extract(sessions), sessions)
 
 
 def segment_explorer(spark, data_dir, members=pages.PAGE_MEMBERS):
-    return pages.segment_explorer(_p(spark, data_dir).master, members)
+    return pages.segment_explorer(_sessions(spark, data_dir, *CELLS, *(members or ()), passes=2), members)
 
 
 # ---------------------------------------------------------------- campaigns
 def campaign_performance(spark, data_dir):
     p = _p(spark, data_dir)
-    return campaigns.campaign_performance(p.fact_sessions, p.clean["campaigns"])
+    return campaigns.campaign_performance(p.session_facts("campaign_id", "has_purchase", "net_amount"), p.clean["campaigns"])

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from checkoutlens.operators import cleaning, marts, outliers
 from checkoutlens.sources.raw import read_raw_tables
-from checkoutlens.sources.schemas import RAW_TABLES
+from checkoutlens.sources.schemas import DIM_USERS, FACT_SESSIONS, RAW_TABLES
+
+# Columns of the wide session table by the tables that they come from.
+AMOUNTS = {"net_amount", "gross_amount", "discount_amount"}
+STEP_COLUMNS = {c for c in FACT_SESSIONS.fieldNames() if c.startswith(("has_", "time_to_"))} | {"session_duration_sec"}
+ORDER_DETAILS = {"order_id", "order_ts", "payment_method"}
+BASKET_COLUMNS = (set(marts.ORDER_COLUMNS) - ORDER_DETAILS) | {"margin_proxy"}
+USER_COLUMNS = set(DIM_USERS.fieldNames()) - {"user_id"}
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -97,6 +104,39 @@ class ShopPipeline:
         df = marts.master_sessions(self.fact_sessions, self.dim_users, self.fact_orders)
         return materialize(df, "master-sessions") if self.materialize_master else df
 
+    def session_facts(self, *columns: str) -> DataFrame:
+        """The session mart with ``columns`` only.  A table that none of them needs is
+        left empty, and Spark drops the join with it."""
+        needed = set(columns)
+        events = self.mart_events if needed & STEP_COLUMNS else self.mart_events.where("false")
+        orders = self.capped_orders if needed & AMOUNTS else self.clean["shop_orders"].where("false")
+        return marts.fact_sessions(self.clean["web_sessions"], events, orders).select(*columns)
+
+    def session_table(self, *columns: str) -> DataFrame:
+        """The wide session table with ``columns`` only, built from no more than the
+        tables that they come from."""
+        needed = set(columns)
+        facts = {"session_id", "user_id", "variant", "start_ts"} | (needed & set(FACT_SESSIONS.fieldNames()))
+        df = self.session_facts(*sorted(facts))
+        df = marts.attach_users(df, self._users(needed)) if needed & USER_COLUMNS else marts.repeat_listed(df, self.clean["shoppers"])
+        if needed & BASKET_COLUMNS:
+            df = df.join(marts.session_orders(self.fact_orders), "session_id", "left")
+        elif needed & ORDER_DETAILS:
+            df = df.join(marts.session_orders(marts.bare_orders(self.clean["shop_orders"])), "session_id", "left")
+        return marts.with_labels(df).select(*columns)
+
+    def _users(self, needed: set[str]) -> DataFrame:
+        """The user dimension as far as the ``needed`` columns go."""
+        if "user_value_band" in needed:
+            users = self.dim_users
+        else:
+            visits, orders = self.clean["web_sessions"], self.clean["shop_orders"]
+            users = marts.user_totals(
+                self.clean["shoppers"], visits if "lifetime_sessions" in needed else visits.where("false"),
+                orders if needed & {"lifetime_orders", "first_order_date", "last_order_date", "repeat_rate_flag"} else orders.where("false"),
+            )
+        return users.select("user_id", *sorted(needed & USER_COLUMNS))
+
     @cached_property
     def lines(self) -> DataFrame:
         return marts.basket_lines(self.clean["order_items"], self.clean["products"])
