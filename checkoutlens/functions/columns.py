@@ -49,3 +49,8 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     subquery.  Spark evaluates the row once, merges subqueries over the same
     plan, and inlines the values: no join, whatever the size of ``df``."""
     return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
+
+
+def single_value(col) -> Column:
+    """Aggregate: the one value that all non-null rows share, ``*`` where they differ."""
+    return F.when(F.min(_c(col)) == F.max(_c(col)), F.min(_c(col))).when(F.min(_c(col)).isNotNull(), "*")

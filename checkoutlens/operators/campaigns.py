@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checkoutlens.functions.columns import safe_div, sum0
+from checkoutlens.functions.skew import attach_latest
+from checkoutlens.operators.cleaning import GUEST
 
 
 def campaign_performance(sessions_mart: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -45,3 +47,22 @@ def campaign_performance(sessions_mart: DataFrame, campaigns: DataFrame) -> Data
         safe_div(budget, F.col("purchases")).alias("cost_per_purchase"),
         safe_div(F.col("net_revenue"), budget).alias("revenue_per_budget"),
     )
+
+
+def campaign_attribution(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per campaign, the orders and net revenue credited to it, and how many of the
+    orders came in a later visit than the credited one.
+
+    An order goes whole to the latest campaign visit up to its time, of the same
+    visit or the same registered user; of equally late ones to the greatest visit
+    and campaign id.  Orders without such a visit go to ``none``."""
+    visits = sessions.where("campaign_id is not null").select("session_id", "user_id", "session_start_ts", "campaign_id")
+    value = F.struct("session_start_ts", "session_id", "campaign_id")
+    rows = orders.select("order_ts", "session_id", F.expr(f"nullif(user_id, '{GUEST}')").alias("user_id"), "net_amount")
+    for key in ("session_id", "user_id"):
+        rows = attach_latest(rows, "order_ts", visits, "session_start_ts", value, key).withColumnRenamed("latest", f"by_{key}")
+    credited = F.greatest("by_session_id", "by_user_id")
+    later = credited.isNotNull() & ~F.col("session_id").eqNullSafe(credited["session_id"])
+    return rows.groupBy(F.coalesce(credited["campaign_id"], F.lit("none")).alias("campaign_id")).agg(
+        F.count("*").alias("orders"), sum0("net_amount").cast("double").alias("net_revenue"), F.count_if(later).alias("earlier_visit_orders")
+    )

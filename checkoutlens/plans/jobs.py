@@ -10,16 +10,20 @@ checkpoint folder when one is set, so a call may already run Spark jobs.
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkoutlens.operators import campaigns, cleaning, dashboard, experiment, funnel, impact, kpis, marts, outliers, pages, segments
-from checkoutlens.plans.pipeline import ShopPipeline, checkpoint_root, materialize
+from checkoutlens.functions.text import normalize_string_columns
+from checkoutlens.operators import (
+    campaigns, cleaning, cohorts, dashboard, experiment, funnel, impact, kpis, marts, outliers, pages, paths, products, reconciliation, relations, segments,
+)
+from checkoutlens.plans.pipeline import ShopPipeline
 from checkoutlens.sources import marts_io
-from checkoutlens.sources.raw import read_raw_table
+from checkoutlens.sources.raw import column_profile, read_exports, read_raw_table
 from checkoutlens.sources.schemas import FACT_SESSIONS
+from checkoutlens.sources.stages import materialize, replace_table, tables_folder
 
 # Columns of the wide session table that each analysis reads.
 FLAGS = tuple(f"has_{step}" for step in marts.FUNNEL_STEPS)
@@ -98,8 +102,9 @@ def session_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.session_step_times(_p(spark, data_dir).mart_events)
 
 
-def build_fact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _p(spark, data_dir).fact_sessions
+def build_fact_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The session mart, written as ``fact_sessions`` in place of the earlier one."""
+    return replace_table(ShopPipeline(spark, data_dir, materialize_master=False).fact_sessions, "fact_sessions", out_dir)
 
 
 def order_basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +115,9 @@ def order_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.order_category_mix(_p(spark, data_dir).lines)
 
 
-def build_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _p(spark, data_dir).fact_orders
+def build_fact_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The order mart, written as ``fact_orders`` in place of the earlier one."""
+    return replace_table(ShopPipeline(spark, data_dir, materialize_master=False).fact_orders, "fact_orders", out_dir)
 
 
 def user_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,26 +125,24 @@ def user_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.user_value_bands(p.clean["shoppers"], p.fact_orders)
 
 
-def build_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _p(spark, data_dir).dim_users
+def build_dim_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The user dimension, written as ``dim_users_enriched`` in place of the earlier one."""
+    p = _p(spark, data_dir)
+    # Sessions are only counted here, and orders need no basket.
+    orders = marts.bare_orders(p.capped_orders)
+    return replace_table(marts.dim_users(p.clean["shoppers"], p.clean["web_sessions"], orders), "dim_users_enriched", out_dir)
 
 
 def build_master_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _p(spark, data_dir).master
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    root = checkpoint_root(spark)
-    if not root:
-        raise ValueError("an output folder is needed: pass one or set spark.checkpoint.dir")
-    return f"{root.rstrip('/')}/checkoutlens-{name}-{uuid.uuid4().hex}"
-
-
 def raw_to_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Batch job: read and clean the raw tables, cap order outliers and write
     fact_sessions, fact_orders and dim_users_enriched to ``out_dir``, replacing
-    earlier copies.  Returns the written row count of each mart."""
-    out_dir = out_dir or _run_folder(spark, "marts")
+    earlier copies, with the cleaned ``campaigns`` beside them.  Returns the
+    written row count of each mart."""
+    out_dir = tables_folder(spark, out_dir)
     p = ShopPipeline(spark, data_dir, materialize_master=False)
     # Capped orders feed both facts: write them once.  The user dimension is
     # built from the written facts, so no mart is computed twice.
@@ -147,7 +151,7 @@ def raw_to_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         "fact_sessions": marts.fact_sessions(p.clean["web_sessions"], p.mart_events, capped),
         "fact_orders": marts.fact_orders(capped, p.clean["order_items"], p.clean["products"]),
     }
-    marts_io.write_marts(facts, out_dir, fmt)
+    marts_io.write_marts({**facts, "campaigns": p.clean["campaigns"]}, out_dir, fmt)
     written = {name: marts_io.read_mart(spark, out_dir, name, fmt) for name in facts}
     users = marts.dim_users(p.clean["shoppers"], written["fact_sessions"], written["fact_orders"])
     marts_io.write_marts({"dim_users_enriched": users}, out_dir, fmt)
@@ -157,11 +161,32 @@ def raw_to_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 def dashboard_extract(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Dashboard entry job: the long-form funnel extract of the written session
     mart.  Writes the marts first when no folder of written marts is given."""
+    return dashboard.funnel_extract(_written_marts(spark, data_dir, marts_dir)["fact_sessions"])
+
+
+def _written_marts(spark: SparkSession, data_dir: str, marts_dir: str | None) -> dict[str, DataFrame]:
+    """The marts in ``marts_dir``; without one, those of ``data_dir`` written first."""
     if marts_dir is None:
-        marts_dir = _run_folder(spark, "marts")
-        raw_to_marts(spark, data_dir, marts_dir).collect()
-    model = marts_io.dashboard_model(spark, marts_dir)
-    return dashboard.funnel_extract(model["fact_sessions"])
+        raw_to_marts(spark, data_dir).collect()
+    return marts_io.read_marts(spark, tables_folder(spark, marts_dir))
+
+
+def related_measures(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Dashboard measures per arm from the three written marts, related by user and visit."""
+    m = _written_marts(spark, data_dir, marts_dir)
+    return relations.related_measures(m["fact_sessions"], m["dim_users_enriched"], m["fact_orders"])
+
+
+def arm_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered users who saw one test arm or both."""
+    return relations.arm_exposure(_facts(spark, data_dir, "variant", "user_id", "has_purchase", "net_amount"))
+
+
+def load_raw_exports(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lands the shop's export files as seven typed tables, in place of the earlier
+    ones, and returns rows, nulls and distinct values of each of their columns."""
+    landed = {name: replace_table(df, f"landing/{name}", out_dir) for name, df in read_exports(spark, export_dir).items()}
+    return reduce(DataFrame.unionByName, [column_profile(name, df) for name, df in landed.items()])
 
 
 # --------------------------------------------------------------- experiment
@@ -369,3 +394,51 @@ def segment_explorer(spark, data_dir, members=pages.PAGE_MEMBERS):
 def campaign_performance(spark, data_dir):
     p = _p(spark, data_dir)
     return campaigns.campaign_performance(p.session_facts("campaign_id", "has_purchase", "net_amount"), p.clean["campaigns"])
+
+
+def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue credited to the latest campaign visit before them."""
+    p = _p(spark, data_dir)
+    return campaigns.campaign_attribution(p.capped_orders, p.clean["web_sessions"])
+
+
+# ------------------------------------------------------- actions and orders
+def _actions(p: ShopPipeline, *columns: str) -> DataFrame:
+    """``columns`` of the tracked actions, text normalized.  Copies stay: the jobs that
+    read this count distinct things."""
+    return normalize_string_columns(p.raw["session_events"].select(*columns))
+
+
+def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors do next after each action, per arm."""
+    p = _p(spark, data_dir)
+    return paths.action_transitions(_actions(p, "session_id", "event_id", "event_type", "event_ts"), p.clean["web_sessions"])
+
+
+def action_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late tracked actions reach the server, per type."""
+    p = _p(spark, data_dir)
+    return paths.action_arrival_lag(_actions(p, *p.raw["session_events"].columns))
+
+
+def signup_cohort_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers and repeat buyers per sign-up week, arm label and week."""
+    p = _p(spark, data_dir)
+    return cohorts.signup_cohort_repeat(p.clean["shoppers"], p.clean["web_sessions"], p.clean["shop_orders"])
+
+
+def purchase_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tracked purchases against orders, per arm.  Those without a counterpart are
+    written as ``unmatched_purchases``, in place of the earlier ones."""
+    p = _p(spark, data_dir)
+    orders = p.clean["shop_orders"]
+    outcomes = materialize(reconciliation.purchase_outcomes(_actions(p, "session_id", "event_type", "event_ts"), orders), "purchase-outcomes")
+    replace_table(reconciliation.unmatched_purchases(outcomes, orders), "unmatched_purchases", out_dir)
+    return reconciliation.purchase_reconciliation(outcomes, p.clean["web_sessions"])
+
+
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, carts and orders of each product."""
+    p = _p(spark, data_dir)
+    actions = _actions(p, "product_id", "session_id", "event_type", "event_ts")
+    return products.product_funnel(p.clean["products"], actions, p.clean["shop_orders"], p.clean["order_items"])

@@ -1,6 +1,7 @@
 """Reference SQL of the jobs, for DuckDB over the raw tables as views.
 
-Each ``sql/<name>.sql`` file is a final SELECT that may use the shared
+Each ``sql/<name>.sql`` file is a final SELECT, after more common-table
+expressions where it starts with a comma, that may use the shared
 common-table expressions of ``sql/_base.sql`` (cleaned tables, capped orders,
 marts and the wide session table).  ``oracle_queries`` returns complete
 statements keyed by job name.  The statements describe results; they are used

@@ -10,13 +10,13 @@ the written stage instead of a recompute from the raw tables.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from checkoutlens.operators import cleaning, marts, outliers
 from checkoutlens.sources.raw import read_raw_tables
+from checkoutlens.sources.stages import materialize
 from checkoutlens.sources.schemas import DIM_USERS, FACT_SESSIONS, RAW_TABLES
 
 # Columns of the wide session table by the tables that they come from.
@@ -27,27 +27,6 @@ BASKET_COLUMNS = (set(marts.ORDER_COLUMNS) - ORDER_DETAILS) | {"margin_proxy"}
 USER_COLUMNS = set(DIM_USERS.fieldNames()) - {"user_id"}
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    return conf or None
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in a fresh folder under the checkpoint folder and
-    return a DataFrame reading it back.  Without a checkpoint folder the plan
-    stays lazy and is recomputed by each consumer."""
-    root = checkpoint_root(df.sparkSession)
-    if not root:
-        return df
-    path = f"{root.rstrip('/')}/checkoutlens-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 class ShopPipeline:
     """Lazily built stages of the shop data for one folder of raw tables."""
 

@@ -1,4 +1,4 @@
--- Shared common-table expressions: the cleaned visits and campaigns.
+-- Shared common-table expressions: the cleaned tables.
 -- Cleaning drops exact copies, then trims Unicode white space from both ends
 -- of every text value and lower-cases it.
 edge AS (
@@ -40,3 +40,63 @@ clean_campaign_rows AS (
         daily_budget
     FROM (SELECT DISTINCT * FROM campaigns)
 ),
+clean_actions AS (
+    SELECT
+        lower(regexp_replace(session_id, (SELECT p FROM edge), '', 'g')) AS session_id,
+        lower(regexp_replace(event_type, (SELECT p FROM edge), '', 'g')) AS event_type,
+        lower(regexp_replace(product_id, (SELECT p FROM edge), '', 'g')) AS product_id,
+        event_id,
+        event_ts,
+        received_ts
+    FROM (SELECT DISTINCT * FROM session_events)
+),
+order_rows AS (
+    SELECT
+        lower(regexp_replace(order_id, (SELECT p FROM edge), '', 'g')) AS order_id,
+        lower(regexp_replace(session_id, (SELECT p FROM edge), '', 'g')) AS session_id,
+        lower(regexp_replace(user_id, (SELECT p FROM edge), '', 'g')) AS user_id,
+        lower(regexp_replace(payment_method, (SELECT p FROM edge), '', 'g')) AS payment_method,
+        order_ts,
+        gross_amount,
+        discount_amount,
+        shipping_amount,
+        net_amount
+    FROM (SELECT DISTINCT * FROM shop_orders)
+),
+clean_order_rows AS (
+    SELECT * REPLACE (coalesce(user_id, 'guest') AS user_id) FROM order_rows
+),
+clean_lines AS (
+    SELECT
+        lower(regexp_replace(order_id, (SELECT p FROM edge), '', 'g')) AS order_id,
+        lower(regexp_replace(product_id, (SELECT p FROM edge), '', 'g')) AS product_id,
+        quantity
+    FROM (SELECT DISTINCT * FROM order_items)
+),
+clean_catalogue AS (
+    SELECT
+        lower(regexp_replace(product_id, (SELECT p FROM edge), '', 'g')) AS product_id,
+        lower(regexp_replace(category, (SELECT p FROM edge), '', 'g')) AS category,
+        lower(regexp_replace(title, (SELECT p FROM edge), '', 'g')) AS title,
+        cost,
+        rating
+    FROM (SELECT DISTINCT * FROM products)
+),
+clean_users AS (
+    SELECT
+        lower(regexp_replace(user_id, (SELECT p FROM edge), '', 'g')) AS user_id,
+        lower(regexp_replace(segment, (SELECT p FROM edge), '', 'g')) AS segment,
+        lower(regexp_replace(preferred_device, (SELECT p FROM edge), '', 'g')) AS preferred_device,
+        signup_date,
+        city_tier
+    FROM (SELECT DISTINCT * FROM shoppers)
+),
+-- Orders with their net amount capped at the quartiles less and plus 1.5 times their distance.
+capped_rows AS (
+    SELECT * REPLACE (CASE WHEN net_amount IS NOT NULL THEN greatest(q1 - 1.5 * (q3 - q1), least(q3 + 1.5 * (q3 - q1), net_amount)) END AS net_amount)
+    FROM clean_order_rows, (SELECT quantile_cont(net_amount, 0.25) AS q1, quantile_cont(net_amount, 0.75) AS q3 FROM clean_order_rows)
+),
+labelled_visits AS (
+    SELECT *, CASE variant WHEN 'a' THEN 'Variant A' WHEN 'b' THEN 'Variant B' WHEN 'not-eligible' THEN 'Baseline' ELSE variant END AS variant_label
+    FROM clean_visits
+),

@@ -60,18 +60,6 @@ def mart_row_counts(spark: SparkSession, out_dir: str, fmt: str = "parquet") ->
     return out
 
 
-def dashboard_model(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The dashboard's data model over the written marts: sessions related to
-    users by user_id and to orders by session_id.  A relationship does not
-    change a table's grain, so each table keeps its own rows; measures from a
-    related table are aggregated at that table's grain before they meet."""
-    m = read_marts(spark, out_dir, fmt)
-    sessions = m["fact_sessions"]
-    users = sessions.select("session_id", "user_id").join(m["dim_users_enriched"], "user_id", "inner")
-    orders = sessions.select("session_id").distinct().join(m["fact_orders"], "session_id", "inner")
-    return {**m, "session_users": users, "session_orders": orders}
-
-
 def write_results(df: DataFrame, path: str) -> None:
     """Export a small result table as one UTF-8 CSV file with a header."""
     df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from checkoutlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
@@ -32,27 +33,54 @@ def read_raw_tables(
     return {name: read_raw_table(spark, data_dir, name) for name in names}
 
 
-def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A raw CSV export with a header: names are stripped and lower-cased, then
-    every declared column is cast by name; unparseable values become null."""
-    raw = spark.read.csv(path, header=True, escape='"', inferSchema=False)
+def _typed(raw: DataFrame, name: str) -> DataFrame:
+    """Text columns given the names and types of a raw table.  Names match in any case,
+    padding and order; a missing column, empty text, NaN and whatever can't be
+    read as its type become null."""
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
-    schema = RAW_SCHEMAS[name]
     cols = []
-    for field in schema.fields:
-        if field.name in raw.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    for field in RAW_SCHEMAS[name].fields:
+        text = F.col(field.name) if field.name in raw.columns else F.lit(None).cast("string")
+        value = F.nullif(text, F.lit("")).try_cast(field.dataType)
+        if isinstance(field.dataType, DoubleType):
+            value = F.when(~F.isnan(value), value)
+        cols.append(value.alias(field.name))
     return raw.select(cols)
 
 
+def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A raw CSV export with a header.  Quotes inside a value are doubled; line breaks,
+    backslashes and outer white space in quoted values are part of them.  Such a
+    file can't be split, so large exports should come as a folder of files."""
+    options = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "inferSchema": False, "maxCharsPerColumn": -1}
+    return _typed(spark.read.csv(path, **options), name)
+
+
 def read_products_json(spark: SparkSession, path: str) -> DataFrame:
     """The product catalogue from one JSON document (an array of records, or
     one record spread over lines) or from JSON Lines.  The first non-blank
     line tells them apart: a document starts with '[' or with a lone '{'."""
-    schema = RAW_SCHEMAS["products"]
     first = spark.read.text(path).where(F.trim("value") != "").limit(1).collect()
     head = first[0].value.strip() if first else ""
     document = head.startswith("[") or head == "{"
-    return spark.read.schema(schema).json(path, multiLine=document)
+    return _typed(spark.read.json(path, multiLine=document, primitivesAsString=True), "products")
+
+
+def read_exports(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
+    """The seven raw tables from the shop's export folder: ``products.json`` and a
+    ``<name>.csv``, file or folder, for each of the others."""
+    csv = {name: read_raw_csv(spark, table_path(export_dir, name, "csv"), name) for name in RAW_TABLES if name != "products"}
+    return {name: csv.get(name) if name in csv else read_products_json(spark, table_path(export_dir, name, "json")) for name in RAW_TABLES}
+
+
+def column_profile(name: str, df: DataFrame) -> DataFrame:
+    """Rows, nulls and distinct other values of each column of a table."""
+    # A zero has one sign, as in comparisons.
+    text = lambda f: (F.col(f.name) + 0.0 if isinstance(f.dataType, DoubleType) else F.col(f.name)).cast("string")
+    cells = F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in df.schema.fields]))
+    per_value = df.select(cells).groupBy("column_name", "value").count()
+    found = per_value.groupBy("column_name").agg(
+        F.sum("count").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("nulls"), F.count("value").alias("distinct_values")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0).select(F.lit(name).alias("table"), "column_name", "rows", "nulls", "distinct_values")

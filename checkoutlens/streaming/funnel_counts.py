@@ -49,7 +49,9 @@ def session_arms(sessions: DataFrame) -> DataFrame:
     return sessions.select("session_id", "variant").distinct()
 
 
-def _write_increment(arms: DataFrame, out_dir: str):
+def write_increment(arms: DataFrame, out_dir: str):
+    """The writer of a micro-batch of new pairs: sessions per arm and step."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         inc = batch.join(arms, "session_id", "inner").groupBy("variant", "step").agg(
             F.count(F.lit(1)).alias("sessions")
@@ -74,7 +76,7 @@ def start_funnel_counts(
         new_step_pairs(events_stream)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_write_increment(session_arms(sessions), out_dir))
+        .foreachBatch(write_increment(session_arms(sessions), out_dir))
     )
     if query_name:
         writer = writer.queryName(query_name)

@@ -1,6 +1,5 @@
 """Spark jobs against their DuckDB reference SQL over the raw tables."""
 
-import math
 import os
 
 import duckdb
@@ -12,7 +11,7 @@ TABLES = ("web_sessions", "session_events", "shop_orders", "order_items", "produ
 
 
 def _norm(row):
-    return tuple(round(v, 9) if isinstance(v, float) and not math.isnan(v) else v for v in row)
+    return tuple(float(f"{v:.11g}") if isinstance(v, float) else v for v in row)
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])

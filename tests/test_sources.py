@@ -50,3 +50,17 @@ def test_marts_round_trip_parquet_and_csv(spark, small_dir, scratch):
         assert back.exceptAll(batch).count() == 0 and batch.exceptAll(back).count() == 0
         users = jobs.build_dim_users(spark, small_dir)
         assert written["dim_users_enriched"].exceptAll(users).count() == 0
+
+
+def test_csv_values_survive_whatever_they_hold(spark, scratch):
+    path = os.path.join(scratch, "campaigns.csv")
+    # Made up for the test: a line break, doubled quotes, a backslash before a quote, outer spaces, NaN and no value.
+    names = ['two\nlines, "quoted"', 'C:\\dir\\', ' padded\u00a0', "na\u00efve \u2713"]
+    with open(path, "w", newline="") as f:
+        f.write(" Campaign_ID ,CAMPAIGN_NAME,daily_budget,start_date\n")
+        for i, name in enumerate(names):
+            f.write(f'c{i},"{name.replace(chr(34), chr(34) * 2)}",{["nan", "1.5", "", "x"][i]},{"2025-02-30" if i else "2025-02-28"}\n')
+    rows = sorted(raw.read_raw_csv(spark, path, "campaigns").collect())
+    assert [r.campaign_name for r in rows] == names
+    assert [r.daily_budget for r in rows] == [None, 1.5, None, None]
+    assert [str(r.start_date) for r in rows] == ["2025-02-28", "None", "None", "None"]
