@@ -28,7 +28,8 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 PATTERNS = {
     "email": rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    # Shorter rows of digits are no card, and their starts are not worth a match.
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _DIGITS = "regexp_replace({value}, '[^0-9]', '')"
@@ -99,6 +100,8 @@ EXAMPLES = (
 EXAMPLES_EACH = 60
 # Documents and candidates that the trees may learn from, and the precision that sets the threshold.
 TRAINING_DOCUMENTS, TRAINING_SPANS, PRECISION = 20_000, 20_000, 0.95
+# Matches gathered at once.
+PART = 256
 # Candidates that touch no strict span.
 FREE = "filter(wide, c -> not exists(base, b -> b.start < c.end and c.start < b.end))"
 _SPAN = "struct<kind:string,start:bigint,end:bigint,value:string,before:string>"
@@ -111,16 +114,22 @@ def _sql(text: str) -> str:
 def found(pattern: str, kind: str) -> Column:
     """The matches of ``pattern`` in ``text``, in order, as kind, start and end in
     code points, value and the 20 characters before."""
-    p = _sql(pattern)
+    p, none = _sql(pattern), f"cast(array() as array<{_SPAN}>)"
+    # Places add up match by match.  Arrays are copied as they grow, so matches are
+    # gathered in parts, and the parts are joined at the end.
+    part = f"""aggregate(
+        slice(pairs, k * {PART} + 1, {PART}), named_struct('at', acc.at, 'spans', {none}),
+        (sum, x) -> named_struct(
+            'at', sum.at + length(x.gap) + length(x.m),
+            'spans', array_append(sum.spans, named_struct(
+                'kind', {_sql(kind)}, 'start', sum.at + length(x.gap), 'end', sum.at + length(x.gap) + length(x.m), 'value', x.m, 'before', right(x.gap, 20)))))"""
+    spans = f"""flatten(aggregate(
+        sequence(0, (size(pairs) - 1) div {PART}), named_struct('at', 0L, 'parts', cast(array() as array<array<{_SPAN}>>)),
+        (acc, k) -> transform(array({part}), r -> named_struct('at', r.at, 'parts', array_append(acc.parts, r.spans)))[0],
+        acc -> acc.parts))"""
+    pairs = f"transform(arrays_zip(m, slice(split(text, {p}, -1), 1, size(m))), z -> named_struct('m', z.m, 'gap', z['1']))"
     return F.expr(f"""
-        transform(array(regexp_extract_all(text, {p}, 0)), m -> if(size(m) = 0, cast(array() as array<{_SPAN}>), aggregate(
-            arrays_zip(m, slice(split(text, {p}, -1), 1, size(m))),
-            named_struct('at', 0L, 'spans', cast(array() as array<{_SPAN}>)),
-            (acc, x) -> named_struct(
-                'at', acc.at + length(x['1']) + length(x.m),
-                'spans', array_append(acc.spans, named_struct(
-                    'kind', {_sql(kind)}, 'start', acc.at + length(x['1']), 'end', acc.at + length(x['1']) + length(x.m), 'value', x.m, 'before', right(x['1'], 20)))),
-            acc -> acc.spans)))[0]""")
+        transform(array(regexp_extract_all(text, {p}, 0)), m -> if(size(m) = 0, {none}, transform(array({pairs}), pairs -> {spans})[0]))[0]""")
 
 
 def strict_spans(docs: DataFrame) -> DataFrame:
