@@ -157,9 +157,20 @@ def detect(text: str, ordered: list[Rule]) -> list[tuple[int, int, str, int]]:
             if r.priority != TITLE or _is_title(text, start, end):
                 found.append((r.priority, end - start, -i, start, end, r.label))
     kept: list[tuple[int, int, str, int]] = []
+    starts = sorted({f[3] for f in found})
+    # furthest[i]: the greatest end of the detections kept in a block of starts up to the i-th (a Fenwick tree).
+    furthest = [0] * (len(starts) + 1)
     for priority, _, _, start, end, label in sorted(found, reverse=True):
-        if not any(a <= start and end <= b for a, b, _, _ in kept):
+        at = i = bisect_right(starts, start)
+        reach = 0
+        while i:
+            reach = max(reach, furthest[i])
+            i &= i - 1
+        if reach < end:
             kept.append((start, end, label, priority))
+            while at < len(furthest):
+                furthest[at] = max(furthest[at], end)
+                at += at & -at
     return sorted(kept)
 
 
