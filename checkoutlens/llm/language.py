@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from checkoutlens.llm.text import batch_of, documents, map_rows, raw_texts
 
 UNDETERMINED = "und"
-# Bounds of what the driver gathers: samples of a language, and characters of each.
+# Bounds of what the driver gathers: samples of a language, and characters of each,
+# taken from any place in its text.
 SAMPLES, SAMPLE_CHARS = 160, 800
 # Bytes compressed at once, so that the dictionary stays within reach in long texts.
 PART = 4096
@@ -31,9 +32,11 @@ _OTHER = re.compile(r"[\W\d_]+")
 
 
 def learn_dictionaries(labelled: DataFrame, samples: int = SAMPLES, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
-    """A dictionary per value of ``lang``, from the start of at most ``samples``
-    different texts each.  Rows without text or language are ignored."""
-    known = labelled.where("lang is not null and trim(text) != ''").select("lang", F.substring("text", 1, chars).alias("text"), F.xxhash64("doc_id").alias("at"))
+    """A dictionary per value of ``lang``, from pieces of at most ``samples``
+    different texts each.  A hash of its id says where in a text its piece starts.  Rows without text or language are ignored."""
+    known = labelled.where("lang is not null and trim(text) != ''").select(
+        "lang", F.expr(f"substring(text, int(1 + pmod(xxhash64(doc_id, 1), greatest(1, char_length(text) - {chars} + 1))), {chars})").alias("text"), F.xxhash64("doc_id").alias("at")
+    )
     shares = {r.lang: min(1.0, 4 * samples / r.n) for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not shares:
         return {}
