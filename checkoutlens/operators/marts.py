@@ -138,14 +138,14 @@ def order_category_mix(lines: DataFrame) -> DataFrame:
     )
 
 
-def fact_orders(capped_orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def fact_orders(capped_orders: DataFrame, items: DataFrame, products: DataFrame, categories: bool = True) -> DataFrame:
     """Order mart: capped net amount, basket measures, margin proxy, top category
     and category mix.  Orders without lines keep their row with null basket
-    columns."""
+    columns.  Without ``categories`` the last two are left empty."""
     lines = basket_lines(items, products)
     basket = (
         order_basket_summary(lines)
-        .join(_top_category_and_mix(lines), "order_id", "left")
+        .join(_top_category_and_mix(lines if categories else lines.where("false")), "order_id", "left")
         .withColumn("category_mix", _mix_json())
     )
     df = capped_orders.join(basket, "order_id", "left")

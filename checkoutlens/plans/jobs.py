@@ -324,8 +324,9 @@ def approx_weekly_median_time(spark, data_dir):
 # ---------------------------------------------------------------- dashboard
 def segment_heatmap(spark, data_dir):
     p = _p(spark, data_dir)
-    verdict = dashboard.overall_verdict(experiment.ab_scorecard(p.session_table(*HEADLINE)))
-    return dashboard.segment_heatmap(p.session_facts(*CELLS), verdict)
+    facts = materialize(p.session_facts(*dict.fromkeys((*CELLS, *HEADLINE, "user_id"))), "facts")
+    verdict = dashboard.overall_verdict(experiment.ab_scorecard(marts.repeat_listed(facts, p.clean["shoppers"])))
+    return dashboard.segment_heatmap(facts, verdict)
 
 
 def segment_rpes_lift(spark, data_dir):

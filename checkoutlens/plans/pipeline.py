@@ -99,7 +99,9 @@ class ShopPipeline:
         df = self.session_facts(*sorted(facts))
         df = marts.attach_users(df, self._users(needed)) if needed & USER_COLUMNS else marts.repeat_listed(df, self.clean["shoppers"])
         if needed & BASKET_COLUMNS:
-            df = df.join(marts.session_orders(self.fact_orders), "session_id", "left")
+            categories = bool(needed & {"top_category", "category_mix"})
+            orders = marts.fact_orders(self.capped_orders, self.clean["order_items"], self.clean["products"], categories)
+            df = df.join(marts.session_orders(orders), "session_id", "left")
         elif needed & ORDER_DETAILS:
             df = df.join(marts.session_orders(marts.bare_orders(self.clean["shop_orders"])), "session_id", "left")
         return marts.with_labels(df).select(*columns)
