@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from checkoutlens.functions.text import normalize_string_columns
 from checkoutlens.operators import (
-    campaigns, cleaning, cohorts, dashboard, experiment, funnel, impact, kpis, marts, outliers, pages, paths, products, reconciliation, relations, segments,
+    campaigns, carts, cleaning, cohorts, dashboard, experiment, funnel, impact, kpis, marts, outliers, pages, paths, products, reconciliation, references,
+    relations, segments,
 )
 from checkoutlens.plans.pipeline import ShopPipeline
 from checkoutlens.sources import marts_io
@@ -185,7 +186,7 @@ def arm_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw_exports(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lands the shop's export files as seven typed tables, in place of the earlier
     ones, and returns rows, nulls and distinct values of each of their columns."""
-    landed = {name: replace_table(df, f"landing/{name}", out_dir) for name, df in read_exports(spark, export_dir).items()}
+    landed = {name: replace_table(df, f"landed_{name}", out_dir) for name, df in read_exports(spark, export_dir).items()}
     return reduce(DataFrame.unionByName, [column_profile(name, df) for name, df in landed.items()])
 
 
@@ -443,3 +444,20 @@ def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
     actions = _actions(p, "product_id", "session_id", "event_type", "event_ts")
     return products.product_funnel(p.clean["products"], actions, p.clean["shop_orders"], p.clean["order_items"])
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Products left in the carts of registered shoppers, written as ``abandoned_carts``
+    in place of the earlier list."""
+    p = _p(spark, data_dir)
+    actions = _actions(p, "session_id", "event_type", "event_ts", "product_id")
+    return replace_table(carts.abandoned_carts(p.clean["shoppers"], p.clean["web_sessions"], actions, p.clean["shop_orders"]), "abandoned_carts", out_dir)
+
+
+def relationship_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every reference between the raw tables.  Rows whose key names nothing are written
+    as ``unmatched_references``, in place of the earlier ones."""
+    p = _p(spark, data_dir)
+    values = materialize(references.reference_values(p.clean), "reference-values")
+    replace_table(references.unmatched_rows(p.clean, values), "unmatched_references", out_dir)
+    return references.relationship_audit(values)

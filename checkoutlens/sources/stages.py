@@ -33,8 +33,14 @@ def tables_folder(spark: SparkSession, folder: str | None = None) -> str:
 
 
 def replace_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """``df`` written as the table ``name`` of ``tables_folder``, in place of the earlier
-    one, and read back."""
-    path = f"{tables_folder(df.sparkSession, folder)}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written as the table ``name`` and read back.
+
+    In a ``folder`` it takes the place of the earlier table.  Without one it gets a
+    folder of its own, and the session knows it by its name from then on, so
+    results of earlier calls stay readable."""
+    if folder is None:
+        written = materialize(df, name)
+        written.createOrReplaceTempView(name)
+        return written
+    df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")

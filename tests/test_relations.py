@@ -47,3 +47,12 @@ def test_a_second_run_replaces_the_tables_of_the_first(spark, small_dir, odd_dir
     first = {r.table: r.rows for r in jobs.raw_to_marts(spark, small_dir).collect()}
     second = {r.table: r.rows for r in jobs.raw_to_marts(spark, odd_dir).collect()}
     assert first != second and second["fact_sessions"] == jobs.build_fact_sessions(spark, odd_dir).count()
+
+
+def test_tables_are_known_by_name_and_replaced(spark, small_dir, odd_dir, scratch):
+    first, second = jobs.abandoned_carts(spark, small_dir), jobs.abandoned_carts(spark, odd_dir)
+    assert spark.table("abandoned_carts").count() == second.count() != first.count() > 0
+    for folder in (small_dir, odd_dir):
+        audit = jobs.relationship_audit(spark, folder, scratch)
+        quarantine = spark.read.parquet(f"{scratch}/unmatched_references")
+        assert quarantine.count() == audit.agg({"unmatched": "sum"}).first()[0] > 0
