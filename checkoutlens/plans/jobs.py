@@ -13,7 +13,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from checkoutlens.functions.text import normalize_string_columns
 from checkoutlens.operators import (

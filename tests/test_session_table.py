@@ -1,7 +1,5 @@
 """The parts of the wide session table against the whole."""
 
-import pytest
-
 from checkoutlens.operators.marts import MASTER_COLUMNS
 from checkoutlens.plans.pipeline import ShopPipeline
 
