@@ -40,3 +40,16 @@ def attach_latest(rows: DataFrame, at: str, values: DataFrame, since: str, value
     found = both.unionByName(carried).withColumn("latest", F.max("latest").over(so_far)).where("_row is not null")
     rest = rows.where(~F.coalesce(timed, F.lit(False))).withColumn("latest", F.lit(None).cast(seen.schema["latest"].dataType))
     return found.select("_row.*", "latest").unionByName(rest)
+
+
+def attach_next(rows: DataFrame, at: str, values: DataFrame, since: str, key: str, unit: str = "week") -> DataFrame:
+    """``rows`` with ``next``: the earliest time ``since`` among the ``values`` of their ``key``
+    that is later than their own time ``at``; null where there is none.
+
+    With time running backwards this is the latest value before, less a microsecond
+    because an equal time is not later."""
+    mirrored = lambda c: f"timestamp_ntz'2000-01-01' + (timestamp_ntz'2000-01-01' - {c})"
+    asked = rows.withColumn("_mirrored", F.expr(f"{mirrored(at)} - interval 1 microsecond"))
+    known = values.select(key, F.expr(mirrored(since)).alias("_since"))
+    found = attach_latest(asked, "_mirrored", known, "_since", F.col("_since"), key, unit)
+    return found.withColumn("next", F.expr(mirrored("latest"))).drop("_mirrored", "latest")

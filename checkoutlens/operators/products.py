@@ -1,4 +1,4 @@
-"""How often products are viewed, put in the cart and ordered."""
+"""How often products are viewed, put in the cart and ordered, alone and together."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from checkoutlens.functions.columns import safe_div, sum0
+from checkoutlens.functions.columns import safe_div, sum0, with_scalars
 
 COUNTS = ("viewing_visits", "carting_visits", "ordering_visits", "units")
+# Products of an order that one task pairs with all others of the order.
+PAIRED_AT_ONCE = 500
 
 
 def product_funnel(products: DataFrame, events: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -38,3 +40,27 @@ def product_funnel(products: DataFrame, events: DataFrame, orders: DataFrame, it
     return totals.select(
         "product_id", "category", *COUNTS, safe_div("carting_visits", "viewing_visits").alias("cart_rate"), safe_div("ordering_visits", "carting_visits").alias("order_rate")
     )
+
+
+def order_products(items: DataFrame) -> DataFrame:
+    """The different products of each order."""
+    return items.where("order_id is not null").select("order_id", "product_id").distinct()
+
+
+def products_bought_together(contents: DataFrame, at_once: int = PAIRED_AT_ONCE) -> DataFrame:
+    """Per pair of products that share an order of ``contents`` (as ``order_products`` returns
+    them): the orders with both and with each, and the lift over chance.
+
+    The products of a large order are dealt into blocks, and each block meets the
+    whole order in a task of its own, so a wholesale order does not hold one up."""
+    held = contents.where("product_id is not null")
+    large = held.groupBy("order_id").agg(F.ceil(F.count("*") / at_once).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = held.join(large, "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    a = dealt.select("order_id", F.col("product_id").alias("product_a"), F.pmod(F.hash("product_id"), "blocks").alias("block"))
+    b = dealt.select("order_id", F.col("product_id").alias("product_b"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    pairs = a.join(b, ["order_id", "block"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_both"))
+    sold = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    both = pairs.join(sold.toDF("product_a", "orders_a"), "product_a").join(sold.toDF("product_b", "orders_b"), "product_b")
+    both = with_scalars(both, contents.agg(F.count_distinct("order_id").alias("orders")))
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return both.select("product_a", "product_b", "orders_both", "orders_a", "orders_b", (F.col("orders_both").cast("double") * F.col("orders") / chance).alias("lift"))

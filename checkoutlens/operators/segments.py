@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from checkoutlens.functions.columns import as_column, with_scalars
 from checkoutlens.functions.quantiles import percentiles
-from checkoutlens.operators.experiment import ARM_B, CONTINUOUS, MIN_ARM_SIZE, RATE, arm_stats, arm_test
+from checkoutlens.operators.experiment import ARM_A, ARM_B, CONTINUOUS, MIN_ARM_SIZE, RATE, arm_stats, arm_test, relative_lift
 
 # Dimensions of the segment deep dive: display name and value expression.
 DEEP_DIVE_DIMENSIONS = (
@@ -30,6 +30,10 @@ HTE_DIMENSIONS = (
     ("User Type", "CAST(is_new_user AS STRING)"),
     ("City Tier", "CAST(city_tier AS STRING)"),
 )
+# Days of visits that each arm of the follow-up test gets: half of its 14 days.
+FOLLOWUP_ARM_DAYS = 7
+# Normal quantiles of 0.975 and 0.8 added: a two-sided test at 5 % with 80 % power.
+DETECTION_Z = 2.801585
 
 
 def expand_segments(df: DataFrame, dims: Sequence[tuple[str, Column]], keep: Sequence[str]) -> DataFrame:
@@ -137,6 +141,25 @@ def hte_lift(master: DataFrame, dims=HTE_DIMENSIONS, min_b: int = MIN_ARM_SIZE)
     )
 
 
+def followup_test_plan(master: DataFrame, dims=HTE_DIMENSIONS, arm_days: float = FOLLOWUP_ARM_DAYS) -> DataFrame:
+    """Per segment, and for all visits together: the visits that each arm of a follow-up
+    test would get at present traffic, the conversion of arm A, the lift of B seen
+    so far and the smallest lift that the test could detect.
+
+    Traffic is a segment's visits over the days from the first to the last visit of
+    all segments, both included."""
+    rows = master.where(F.col("variant").isin(ARM_A, ARM_B) & F.col("start_ts").isNotNull())
+    mean = lambda arm: F.avg(F.when(F.col("variant") == arm, F.col("has_purchase")))
+    sizes = expand_segments(rows, (("All", "'all'"), *dims), ["variant", "has_purchase"]).groupBy("dimension", "segment").agg(
+        F.count("*").alias("sessions"), mean(ARM_A).alias("base_cvr"), mean(ARM_B).alias("cvr_b")
+    )
+    days = rows.agg((F.date_diff(F.max("start_ts"), F.min("start_ts")) + 1).alias("days"))
+    base = F.col("base_cvr")
+    plan = with_scalars(sizes, days).withColumn("sessions_per_arm", F.lit(float(arm_days)) * F.col("sessions") / F.col("days"))
+    detectable = F.try_divide(F.lit(DETECTION_Z) * F.sqrt(2 * base * (1 - base) / F.col("sessions_per_arm")), base)
+    return plan.select("dimension", "segment", "sessions_per_arm", "base_cvr", relative_lift(base, F.col("cvr_b")).alias("observed_lift"), detectable.alias("detectable_lift"))
+
+
 def best_worst_segment(hte: DataFrame) -> DataFrame:
     """The segment with the largest and the one with the smallest lift; ties go to
     the first by dimension, then segment."""

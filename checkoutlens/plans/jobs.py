@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from checkoutlens.functions.text import normalize_string_columns
 from checkoutlens.operators import (
-    campaigns, carts, cleaning, cohorts, dashboard, experiment, funnel, impact, kpis, marts, outliers, pages, paths, products, reconciliation, references,
-    relations, segments,
+    campaigns, carts, cleaning, cohorts, dashboard, drivers, experiment, funnel, impact, kpis, marts, outliers, pages, paths, products, reconciliation, recovery,
+    references, relations, segments,
 )
 from checkoutlens.plans.pipeline import ShopPipeline
 from checkoutlens.sources import marts_io
@@ -239,6 +239,16 @@ def best_worst_segment(spark, data_dir):
     return segments.best_worst_segment(segments.hte_lift(_sessions(spark, data_dir, *HTE)))
 
 
+def followup_test_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest lift that a 14-day follow-up test could detect in each segment."""
+    return segments.followup_test_plan(_sessions(spark, data_dir, *HTE, "start_ts", passes=2))
+
+
+def conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect of arm, channel, user type and city tier on purchases, each with the others held equal."""
+    return drivers.conversion_drivers(_sessions(spark, data_dir, *HTE))
+
+
 # ------------------------------------------------------------------- funnel
 def funnel_counts(spark, data_dir):
     return funnel.funnel_counts(_sessions(spark, data_dir, "variant_label", *FLAGS))
@@ -284,6 +294,12 @@ def funnel_step_lift(spark, data_dir):
     return funnel.funnel_step_lift(_facts(spark, data_dir, "variant", *FLAGS))
 
 
+def dropoff_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits without a purchase whose user buys in a later one, by arm and furthest step."""
+    lost = recovery.lost_visits(_facts(spark, data_dir, "variant", "user_id", "start_ts", *FLAGS, passes=2))
+    return recovery.dropoff_recovery(materialize(lost, "lost-visits"))
+
+
 # --------------------------------------------------------------------- KPIs
 def segment_cvr(spark, data_dir):
     return kpis.segment_cvr(_sessions(spark, data_dir, "variant_label", "has_purchase", "device", "channel"))
@@ -371,8 +387,6 @@ def seasonal_projection(spark, data_dir):
     return impact.seasonal_projection(kpis.weekly_kpis(m), scen)
 
 
-
-
 # -------------------------------------------------------------------- pages
 def executive_summary(spark, data_dir, decision: str = "ITERATE", recommendation: str = ""):
     return pages.executive_summary(_sessions(spark, data_dir, *HEADLINE, *KPIS, passes=2), decision, recommendation)
@@ -445,6 +459,12 @@ def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_funnel(p.clean["products"], actions, p.clean["shop_orders"], p.clean["order_items"])
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than chance."""
+    lines = normalize_string_columns(_p(spark, data_dir).raw["order_items"].select("order_id", "product_id"))
+    return products.products_bought_together(materialize(products.order_products(lines), "order-products"))
+
+
 def abandoned_carts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Products left in the carts of registered shoppers, written as ``abandoned_carts``
     in place of the earlier list."""

@@ -100,3 +100,19 @@ labelled_visits AS (
     SELECT *, CASE variant WHEN 'a' THEN 'Variant A' WHEN 'b' THEN 'Variant B' WHEN 'not-eligible' THEN 'Baseline' ELSE variant END AS variant_label
     FROM clean_visits
 ),
+-- Visits with the funnel steps that they reached at a known time.
+flagged_visits AS (
+    SELECT v.*, session_start_ts AS start_ts,
+        coalesce(viewed, 0) AS has_product_view, coalesce(carted, 0) AS has_add_to_cart, coalesce(checkout, 0) AS has_begin_checkout,
+        coalesce(paid, 0) AS has_payment_attempt, coalesce(purchased, 0) AS has_purchase
+    FROM clean_visits v LEFT JOIN (
+        SELECT session_id, max((event_type = 'product_view')::int) AS viewed, max((event_type = 'add_to_cart')::int) AS carted,
+            max((event_type = 'begin_checkout')::int) AS checkout, max((event_type = 'payment_attempt')::int) AS paid,
+            max((event_type = 'purchase')::int) AS purchased
+        FROM clean_actions WHERE event_ts IS NOT NULL GROUP BY session_id
+    ) USING (session_id)
+),
+-- The same with the attributes of their user, once per row that lists the user.
+known_flagged_visits AS (
+    SELECT v.*, u.city_tier, u.segment FROM flagged_visits v LEFT JOIN clean_users u USING (user_id)
+),
