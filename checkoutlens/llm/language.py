@@ -3,7 +3,8 @@
 Each language has a dictionary of raw training text.  A text is compressed with
 every dictionary, and the language whose dictionary makes it smallest wins.
 Where the margin between the best two is narrow, the letters alone are
-compressed once more at a higher level; a tie that remains is a rejection.
+compressed once more at a higher level; a margin that is still narrow is a
+rejection, since no dictionary then fits the text much better than the others.
 """
 
 from __future__ import annotations
@@ -24,10 +25,13 @@ SAMPLES, SAMPLE_CHARS = 160, 800
 # Bytes compressed at once, so that the dictionary stays within reach in long texts.
 PART = 4096
 LEVEL, STRONG_LEVEL = 5, 12
-# A text is compressed again if the best dictionary saves fewer bytes than this ...
-NARROW = 16
-# ... and rejected if it then saves fewer than this.
-MIN_MARGIN = 1
+# A text is compressed again if the best dictionary saves fewer bytes than this over the
+# second best, or a smaller share of the compressed size ...
+NARROW, NARROW_SHARE = 16, 0.1
+# ... and rejected if it then saves a smaller share than this.  Of texts held back from
+# learning, nearly all of a known language save over 0.1; with their language left out of
+# the dictionaries, 19 in 20 save less than 0.06.
+MIN_SHARE = 0.06
 _OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -56,8 +60,9 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], *more: str | Colum
     columns in ``more`` and, if asked for, the text.
 
     A text that is null or has no letter is ``und`` with score 0 and rejected; so
-    is every text when there is no dictionary.  Ties go to the first language
-    in alphabetical order and are rejected."""
+    is every text when there is no dictionary.  A text with a narrow margin is
+    rejected but keeps its prediction; ties go to the first language in
+    alphabetical order."""
     langs = sorted(dictionaries)
 
     def make():
@@ -72,27 +77,28 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], *more: str | Colum
             data = text.encode()
             parts = [data[at : at + PART] for at in range(0, len(data), PART)]
             sizes = sorted((sum(len(p(x)) for x in parts), lang) for p, lang in zip(packers, langs))
-            return sizes[0][1], sizes[1][0] - sizes[0][0] if len(sizes) > 1 else len(data)
+            margin = sizes[1][0] - sizes[0][0] if len(sizes) > 1 else len(data)
+            return sizes[0][1], margin, margin / sizes[0][0]
 
         packers = [packer(dictionaries[lang], LEVEL) for lang in langs]
         strong = [packer(_OTHER.sub(" ", dictionaries[lang].decode()).encode(), STRONG_LEVEL) for lang in langs]
 
         def each(batch):
-            preds, scores, margins = [], [], []
+            preds, scores, margins, rejected = [], [], [], []
             for raw in raw_texts(batch):
                 text = raw.decode("utf-8", "replace")
                 if not packers or not any(map(str.isalpha, text)):
-                    preds.append(UNDETERMINED), scores.append(0.0), margins.append(0)
+                    preds.append(UNDETERMINED), scores.append(0.0), margins.append(0), rejected.append(True)
                     continue
                 text = text.lower()
-                lang, margin = ranked(packers, text)
-                if margin < NARROW:
-                    lang, margin = ranked(strong, _OTHER.sub(" ", text))
-                preds.append(lang), scores.append(1 / (1 + math.exp(-min(margin, 200) / 4))), margins.append(margin)
+                lang, margin, share = ranked(packers, text)
+                if margin < NARROW or share < NARROW_SHARE:
+                    lang, margin, share = ranked(strong, _OTHER.sub(" ", text))
+                preds.append(lang), scores.append(1 / (1 + math.exp(-min(margin, 200) / 4))), margins.append(margin), rejected.append(share < MIN_SHARE)
             kept = {name: batch.column(name) for name in batch.schema.names if with_text or name != "text"}
             return batch_of(
                 **kept, lang_pred=(preds, pa.string()), score=(scores, pa.float64()), margin=(margins, pa.int64()),
-                rejected=([p == UNDETERMINED or m < MIN_MARGIN for p, m in zip(preds, margins)], pa.bool_()),
+                rejected=(rejected, pa.bool_()),
             )
 
         return each

@@ -215,16 +215,19 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     joined = stored(connected_components(first_links), "join-joined").toDF("class_id", "component")
     known = stored(known.select("group_key", "class_id", "n_shingles", "parity").join(joined, "class_id", "left"), "join-known")
     whole = F.when((F.count("component") == F.count("*")) & (F.min("component") == F.max("component")), F.min("component"))
-    numbered = known.groupBy("group_key").agg(F.min("class_id").alias("class_id"), whole.alias("joined"))
+    # Members of a group's largest component are already joined: they only meet the others.
+    sizes = known.groupBy("group_key", "component").agg(F.min("class_id").alias("class_id"), F.count("*").alias("n"))
+    largest = F.max(F.when(F.col("component").isNotNull(), F.struct("n", "component")))["component"]
+    numbered = sizes.groupBy("group_key").agg(F.min("class_id").alias("class_id"), whole.alias("joined"), largest.alias("largest"))
     numbered = stored(numbered.withColumn("group_id", F.monotonically_increasing_id()), "join-groups")
-    groups = numbered.drop("group_key").join(classes.select("class_id", "n_shingles", "first"), "class_id")
-    members_of = known.join(numbered.select("group_key", "group_id"), "group_key")
-    of = lambda *names: members_of.select("group_id", "class_id", "n_shingles", "parity", "component").toDF(*names)
-    g, h = of("g", "a", "n", "p", "c"), of("h", "b", "m", "q", "d")
+    groups = numbered.drop("group_key", "largest").join(classes.select("class_id", "n_shingles", "first"), "class_id")
+    members_of = known.join(numbered.select("group_key", "group_id", "largest"), "group_key").withColumn("settled", F.expr("coalesce(component = largest, false)"))
+    of = lambda *names: members_of.select("group_id", "class_id", "n_shingles", "parity", "component", "settled").toDF(*names)
+    g, h = of("g", "a", "n", "p", "c", "in_largest"), of("h", "b", "m", "q", "d", "settled")
     apart = "coalesce(c != d, true)"
     near_groups = stored(_group_pairs(groups, percent), "join-group-pairs")
     across = join_by_size(g, near_groups, "g", "inner", near_groups.count()).join(h, "h").where(apart)
-    within = g.join(h, F.col("g") == F.col("h")).where(f"a < b and {apart}")
+    within = g.where("not in_largest").join(h, F.col("g") == F.col("h")).where(f"(settled or a < b) and {apart}")
     links = _verified(docs, stored(_near(across, percent).union(_near(within, percent)), "join-pairs"), words, percent)
     all_joined = connected_components(links.union(joined.select(F.col("component").alias("a"), F.col("class_id").alias("b"))))
     named = stored(

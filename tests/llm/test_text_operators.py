@@ -149,6 +149,29 @@ def test_wrapped_license_notice_in_a_document(spark):
     assert licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == "gpl,lgpl"
 
 
+def test_near_copies_of_several_families_equal_brute_force(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(4):
+        base = [f"w{rng.randrange(400)}" for _ in range(60)]
+        for _ in range(25):
+            copy = list(base)
+            for _ in range(rng.randrange(4)):
+                copy[rng.randrange(60)] = f"v{rng.randrange(50)}"
+            texts.append(" ".join(copy))
+    sets = [{tuple(w[k : k + 3]) for k in range(len(w) - 2)} for w in map(str.split, texts)]
+    smallest = list(range(len(texts)))
+    for _ in range(12):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 80 * len(x | y):
+                    smallest[a] = min(smallest[a], smallest[b])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = ngram_join.similar_documents(docs, words=3, percent=80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(smallest))
+    assert len(set(smallest)) > 4
+
+
 def test_classifiers_on_rows_held_out(spark, data_root, docs, empty):
     read = lambda name: spark.read.parquet(os.path.join(data_root, "sf0.01", f"{name}.parquet"))
     texts, labels = read("documents"), read("labels")
@@ -167,6 +190,17 @@ def test_classifiers_on_rows_held_out(spark, data_root, docs, empty):
     assert toxicity.fit(empty, labels).score(docs).where("score = 0").count() == len(TEXTS)
 
 
+def test_texts_of_a_language_without_a_dictionary_are_rejected(spark, data_root):
+    texts = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("lang is not null and text is not null")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    dictionaries = language.learn_dictionaries(texts.where((fold != 2) & (F.col("lang") != "de")))
+    # Short texts are pieces of the whole ones.
+    held = texts.where(fold == 2).select("doc_id", "lang", F.inline(F.expr("array(struct(text, false as short), struct(substring(text, 40, 120) as text, true as short))")))
+    rejected = {(r.left_out, r.short): r.share for r in language.identify(held, dictionaries, "lang", "short").groupBy((F.col("lang") == "de").alias("left_out"), "short").agg(F.avg(F.expr("int(rejected)")).alias("share")).collect()}
+    assert rejected[True, False] > 0.8 and rejected[True, True] > 0.5
+    assert rejected[False, False] < 0.01 and rejected[False, True] < 0.03
+
+
 def test_insults_are_found_in_capitals():
     named = dict(zip(toxicity.FEATURES, toxicity.features(b"YOU IDIOT!! ", {})))
     assert named["insults"] == 1 and named["addressed"] == 1 and re.fullmatch("[0-9.]+", str(named["capitals"]))
