@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,7 @@ UNDETERMINED = "und"
 # Bounds of what the driver gathers: samples of a language, and characters of each,
 # taken from any place in its text.
 SAMPLES, SAMPLE_CHARS = 160, 800
-# Bytes compressed at once, so that the dictionary stays within reach in long texts.
+# Characters compressed at once, so that the dictionary stays within reach in long texts.
 PART = 4096
 LEVEL, STRONG_LEVEL = 5, 12
 # A text is compressed again if the best dictionary saves fewer bytes than this over the
@@ -73,15 +74,19 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], *more: str | Colum
             d.precompute_compress(level=level)
             return zstandard.ZstdCompressor(dict_data=d, write_content_size=False).compress
 
-        def ranked(packers, text: str):
-            data = text.encode()
-            parts = [data[at : at + PART] for at in range(0, len(data), PART)]
-            sizes = sorted((sum(len(p(x)) for x in parts), lang) for p, lang in zip(packers, langs))
-            margin = sizes[1][0] - sizes[0][0] if len(sizes) > 1 else len(data)
+        def ranked(packers, text: str, clean=str):
+            totals, length = [0] * len(langs), 0
+            for at in range(0, len(text), PART):
+                part = clean(text[at : at + PART]).encode()
+                length += len(part)
+                totals = [total + len(p(part)) for total, p in zip(totals, packers)]
+            sizes = sorted(zip(totals, langs))
+            margin = sizes[1][0] - sizes[0][0] if len(sizes) > 1 else length
             return sizes[0][1], margin, margin / sizes[0][0]
 
+        only_letters = partial(_OTHER.sub, " ")
         packers = [packer(dictionaries[lang], LEVEL) for lang in langs]
-        strong = [packer(_OTHER.sub(" ", dictionaries[lang].decode()).encode(), STRONG_LEVEL) for lang in langs]
+        strong = [packer(only_letters(dictionaries[lang].decode()).encode(), STRONG_LEVEL) for lang in langs]
 
         def each(batch):
             preds, scores, margins, rejected = [], [], [], []
@@ -93,7 +98,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], *more: str | Colum
                 text = text.lower()
                 lang, margin, share = ranked(packers, text)
                 if margin < NARROW or share < NARROW_SHARE:
-                    lang, margin, share = ranked(strong, _OTHER.sub(" ", text))
+                    lang, margin, share = ranked(strong, text, only_letters)
                 preds.append(lang), scores.append(1 / (1 + math.exp(-min(margin, 200) / 4))), margins.append(margin), rejected.append(share < MIN_SHARE)
             kept = {name: batch.column(name) for name in batch.schema.names if with_text or name != "text"}
             return batch_of(
