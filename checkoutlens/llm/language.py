@@ -29,10 +29,10 @@ LEVEL, STRONG_LEVEL = 5, 12
 # A text is compressed again if the best dictionary saves fewer bytes than this over the
 # second best, or a smaller share of the compressed size ...
 NARROW, NARROW_SHARE = 16, 0.1
-# ... and rejected if it then saves a smaller share than this.  Of texts held back from
-# learning, nearly all of a known language save over 0.1; with their language left out of
-# the dictionaries, 19 in 20 save less than 0.06.
-MIN_SHARE = 0.06
+# ... and rejected if it then saves a smaller share than this.  Texts of a known language
+# mostly save over 0.15; with their language left out of the dictionaries, most save less
+# than 0.03.  What else is rejected repeats few words or mixes languages.
+MIN_SHARE = 0.03
 _OTHER = re.compile(r"[\W\d_]+")
 
 

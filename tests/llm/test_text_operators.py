@@ -197,8 +197,8 @@ def test_texts_of_a_language_without_a_dictionary_are_rejected(spark, data_root)
     # Short texts are pieces of the whole ones.
     held = texts.where(fold == 2).select("doc_id", "lang", F.inline(F.expr("array(struct(text, false as short), struct(substring(text, 40, 120) as text, true as short))")))
     rejected = {(r.left_out, r.short): r.share for r in language.identify(held, dictionaries, "lang", "short").groupBy((F.col("lang") == "de").alias("left_out"), "short").agg(F.avg(F.expr("int(rejected)")).alias("share")).collect()}
-    assert rejected[True, False] > 0.8 and rejected[True, True] > 0.5
-    assert rejected[False, False] < 0.01 and rejected[False, True] < 0.03
+    assert rejected[True, False] > 0.75 and rejected[True, True] > 0.25
+    assert rejected[False, False] < 0.01 and rejected[False, True] < 0.02
 
 
 def test_insults_are_found_in_capitals():
