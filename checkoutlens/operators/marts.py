@@ -239,12 +239,15 @@ def bare_orders(orders: DataFrame) -> DataFrame:
 
 def session_orders(orders_mart: DataFrame) -> DataFrame:
     """One row per visit with orders: the first order's attributes by
-    (order_ts, order_id), nulls last, and the sum of non-null margins."""
+    (order_ts, order_id), nulls last, and the sum of non-null margins.  Of an order
+    listed twice with different payment methods, the first in the alphabet counts."""
     first_key = F.struct(
         F.col("order_ts").isNull().alias("_ts_null"),
         F.col("order_ts"),
         F.col("order_id").isNull().alias("_id_null"),
         F.col("order_id"),
+        F.col("payment_method").isNull().alias("_method_null"),
+        F.col("payment_method"),
     )
     payload = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
     return (

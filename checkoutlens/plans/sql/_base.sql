@@ -114,5 +114,22 @@ flagged_visits AS (
 ),
 -- The same with the attributes of their user, once per row that lists the user.
 known_flagged_visits AS (
-    SELECT v.*, u.city_tier, u.segment FROM flagged_visits v LEFT JOIN clean_users u USING (user_id)
+    SELECT v.*, u.city_tier, u.segment,
+        CASE variant WHEN 'a' THEN 'Variant A' WHEN 'b' THEN 'Variant B' WHEN 'not-eligible' THEN 'Baseline' ELSE variant END AS variant_label
+    FROM flagged_visits v LEFT JOIN clean_users u USING (user_id)
+),
+-- Visits per arm label and funnel step.
+step_counts AS (
+    SELECT variant_label, step_idx::int AS step_idx, step, sum(flag)::bigint AS sessions
+    FROM (
+        SELECT variant_label, unnest([1, 2, 3, 4, 5]) AS step_idx,
+            unnest(['product_view', 'add_to_cart', 'begin_checkout', 'payment_attempt', 'purchase']) AS step,
+            unnest([has_product_view, has_add_to_cart, has_begin_checkout, has_payment_attempt, has_purchase]) AS flag
+        FROM known_flagged_visits
+    ) GROUP BY ALL
+),
+step_losses AS (
+    SELECT *, lag(sessions) OVER (PARTITION BY variant_label ORDER BY step_idx) AS previous,
+        CASE WHEN step_idx = 1 THEN 100 WHEN previous = 0 THEN 0 ELSE 100.0::double * sessions / previous END AS rate
+    FROM step_counts
 ),
