@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from checkoutlens.functions.text import normalize_string_columns
 from checkoutlens.operators.marts import FUNNEL_STEPS
+from checkoutlens.sources.stages import materialize
 from checkoutlens.streaming.paths import read_if_written
 
 
@@ -76,7 +77,7 @@ def start_funnel_counts(
         new_step_pairs(events_stream)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_increment(session_arms(sessions), out_dir))
+        .foreachBatch(write_increment(materialize(session_arms(sessions), "session-arms"), out_dir))
     )
     if query_name:
         writer = writer.queryName(query_name)
