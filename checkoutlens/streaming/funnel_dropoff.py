@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from checkoutlens.operators.funnel import funnel_dropoff
+from checkoutlens.sources.stages import materialize
 from checkoutlens.streaming.funnel_counts import new_step_pairs, read_funnel_counts, session_arms, write_increment
 from checkoutlens.streaming.paths import read_if_written
 
@@ -25,12 +26,13 @@ def start_funnel_dropoff(
 ) -> StreamingQuery:
     """Start the stream over raw tracked actions and cleaned visits.  With
     ``available_now`` it drains what has arrived and stops."""
-    add = write_increment(session_arms(sessions), out_dir)
+    arms = materialize(session_arms(sessions), "session-arms")
+    add = write_increment(arms, out_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         add(batch, batch_id)
         # One file, so a version is either complete or not there.
-        now = funnel_dropoff(read_funnel_counts(batch.sparkSession, sessions, out_dir), ["variant"])
+        now = funnel_dropoff(read_funnel_counts(batch.sparkSession, arms, out_dir), ["variant"])
         now.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/dropoff/version={batch_id}")
 
     writer = new_step_pairs(events_stream).writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(update)
