@@ -51,6 +51,12 @@ def session_step_times(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -
     return timed.groupBy("session_id").agg(*aggs, F.max("event_ts").alias("last_event_ts"))
 
 
+def merge_step_times(parts: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """``session_step_times`` of all actions from those of parts of them."""
+    firsts = [f"first_{s}_ts" for s in steps]
+    return parts.groupBy("session_id").agg(*[F.min(c).alias(c) for c in firsts], F.max("last_event_ts").alias("last_event_ts"))
+
+
 def _seconds_between(start, end):
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
 

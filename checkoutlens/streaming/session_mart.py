@@ -3,19 +3,20 @@
 Parquet has no row-level update, so the mart is written partitioned by a hash
 bucket of ``session_id`` and each micro-batch upserts by replacing only the
 buckets it touches (dynamic partition overwrite).  A touched bucket is
-rebuilt from its visits, its landed actions and its landed orders with the
-same operators as the batch mart, so once every input has arrived the mart
-equals the batch mart row for row.
+rebuilt from its visits, the step times of its actions and its landed orders
+with the same operators as the batch mart, so once every input has arrived the
+mart equals the batch mart row for row.
 
-Both streams land first, under the batch id and partitioned by bucket, so a
-rebuild reads only the buckets it replaces.  Capping uses fences over every
+Both streams land first, under the batch id.  Actions land as the first and last
+times of each visit, partitioned by bucket, so a rebuild reads a row per visit and
+batch of the buckets it replaces.  Capping uses fences over every
 order landed so far: when a batch moves the fences, every bucket is rebuilt,
 because every capped amount may change.  A batch replayed after a stop
 rewrites its own landing folders and the same buckets from the same inputs,
 so nothing is lost or applied twice.
 
-Layout under ``out_dir``: ``events/batch_id=<n>/bucket=<b>/``,
-``orders/batch_id=<n>/bucket=<b>/``, ``fences/batch_id=<n>/`` and
+Layout under ``out_dir``: ``times/batch_id=<n>/bucket=<b>/``,
+``orders/batch_id=<n>/``, ``fences/batch_id=<n>/`` and
 ``mart/bucket=<b>/``.
 """
 
@@ -26,11 +27,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from checkoutlens.functions.text import normalize_string_columns, normalize_text
 from checkoutlens.operators import cleaning, marts, outliers
 from checkoutlens.sources.schemas import FACT_SESSIONS, RAW_SCHEMAS, conform
+from checkoutlens.sources.stages import materialize
 from checkoutlens.streaming.paths import read_if_written
 
 # Buckets of the written mart: the unit of an upsert.  More buckets make each
@@ -39,8 +41,10 @@ DEFAULT_BUCKETS = 64
 
 EVENT_COLUMNS = ("session_id", "event_type", "event_ts")
 ORDER_SCHEMA = RAW_SCHEMAS["shop_orders"]
-EVENT_SCHEMA = StructType([f for f in RAW_SCHEMAS["session_events"].fields if f.name in EVENT_COLUMNS])
-LANDED_KEYS = [StructField("bucket", IntegerType()), StructField("batch_id", LongType())]
+BUCKET, BATCH = StructField("bucket", IntegerType()), StructField("batch_id", LongType())
+TIME_COLUMNS = [*[f"first_{step}_ts" for step in marts.FUNNEL_STEPS], "last_event_ts"]
+TIME_SCHEMA = StructType([StructField("session_id", StringType()), *[StructField(c, TimestampNTZType()) for c in TIME_COLUMNS], BUCKET])
+FENCES = "amount string, lower_fence double, upper_fence double"
 
 
 def bucket_of(col, buckets: int):
@@ -81,52 +85,54 @@ class SessionMartStream:
 
     # ------------------------------------------------------------ landed data
     def _landed(self, name: str, schema: StructType, upto: int) -> DataFrame:
-        full = StructType(schema.fields + LANDED_KEYS)
+        full = StructType([*schema.fields, BATCH])
         df = read_if_written(lambda: self.spark.read.schema(full).parquet(self._path(name)))
         if df is None:
             return self.spark.createDataFrame([], full)
         return df.where(F.col("batch_id") <= upto)
 
-    def landed_events(self, upto: int) -> DataFrame:
-        return self._landed("events", EVENT_SCHEMA, upto)
+    def landed_times(self, upto: int) -> DataFrame:
+        """The step times of each visit in each batch up to ``upto``."""
+        return self._landed("times", TIME_SCHEMA, upto)
 
     def landed_orders(self, upto: int) -> DataFrame:
         """Every order landed up to batch ``upto``, cleaned as the batch job
         cleans them: exact copies dropped over the whole history, then text
         normalized."""
-        raw = self._landed("orders", ORDER_SCHEMA, upto).drop("batch_id", "bucket")
+        raw = self._landed("orders", ORDER_SCHEMA, upto).drop("batch_id")
         return cleaning.clean_orders(raw)
 
     # ----------------------------------------------------------------- rebuild
-    def _rebuild(self, buckets: list[int] | None, events: DataFrame, orders: DataFrame) -> None:
+    def _rebuild(self, buckets: list[int] | None, times: DataFrame, orders: DataFrame, fences: list) -> None:
         """Replace the mart buckets listed (all when None) from their inputs."""
-        sessions, ev, od = self.sessions, events, orders
+        sessions = self.sessions
         if buckets is not None:
             sessions = sessions.where(F.col("bucket").isin(buckets))
-            ev = ev.where(F.col("bucket").isin(buckets))
-        fences = outliers.iqr_fences(orders)
-        capped = outliers.flag_and_cap(od.drop("bucket"), fences)
+            times = times.where(F.col("bucket").isin(buckets))
+        capped = outliers.flag_and_cap(orders, self.spark.createDataFrame(fences, FENCES))
         if buckets is not None:
             capped = capped.where(bucket_of("session_id", self.buckets).isin(buckets))
         mart = marts.assemble_fact_sessions(
-            sessions.drop("bucket"), marts.session_step_times(ev.drop("bucket")), marts.session_revenue(capped)
+            sessions.drop("bucket"), marts.merge_step_times(times), marts.session_revenue(capped)
         )
         (
-            mart.withColumn("bucket", bucket_of("session_id", self.buckets))
+            self._by_bucket(mart)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(self._path("mart"))
         )
 
+    def _by_bucket(self, df: DataFrame) -> DataFrame:
+        """``df`` with its buckets, each in few tasks, so that few files are written."""
+        return df.withColumn("bucket", bucket_of("session_id", self.buckets)).hint("rebalance", F.col("bucket"))
+
     def initialize(self) -> None:
         """Write the mart of every visit before the first batch, once: visits
         with no actions or orders yet.  Skipped when the mart exists."""
         if read_if_written(lambda: self.spark.read.parquet(self._path("mart"))) is not None:
             return
-        empty_events = self.spark.createDataFrame([], StructType(EVENT_SCHEMA.fields + LANDED_KEYS[:1]))
-        empty_orders = self.spark.createDataFrame([], StructType(ORDER_SCHEMA.fields + LANDED_KEYS[:1]))
-        self._rebuild(None, empty_events, empty_orders)
+        self._rebuild(None, self.spark.createDataFrame([], TIME_SCHEMA), self.spark.createDataFrame([], ORDER_SCHEMA), [])
 
     def _fences_row(self, orders: DataFrame) -> list:
         return sorted(tuple(r) for r in outliers.iqr_fences(orders).select("amount", "lower_fence", "upper_fence").collect())
@@ -145,37 +151,33 @@ class SessionMartStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land the batch, then rebuild the buckets it touches (all buckets
         when the fences moved)."""
-        batch = batch.persist()
-        events = normalize_string_columns(
-            batch.where(F.col("kind") == "event").select(*EVENT_COLUMNS)
-        ).withColumn("bucket", bucket_of("session_id", self.buckets))
+        events = normalize_string_columns(batch.where(F.col("kind") == "event").select(*EVENT_COLUMNS))
+        times = self._by_bucket(marts.session_step_times(events))
         # Orders land raw: exact copies are dropped over the whole history
         # before text is normalized, as the batch cleaning does.
         orders = batch.where(F.col("kind") == "order").select(
             *[F.col(f"o_{f.name}").alias(f.name) for f in ORDER_SCHEMA.fields]
         )
-        orders = orders.withColumn("bucket", bucket_of(normalize_text("session_id"), self.buckets))
         touched: set[int] = set()
-        for name, df in (("events", events), ("orders", orders)):
+        for name, df, keys in (("times", times, ["bucket"]), ("orders", orders, [])):
+            df = df.persist()
             # At most ``buckets + 1`` values: safe to bring to the driver.
-            present = {r[0] for r in df.select("bucket").distinct().collect()}
-            if not present:
-                continue
-            df.write.mode("overwrite").partitionBy("bucket").parquet(
-                os.path.join(self._path(name), f"batch_id={batch_id}")
-            )
+            bucket = bucket_of(normalize_text("session_id"), self.buckets)
+            present = {r[0] for r in df.select(bucket.alias("bucket")).distinct().collect()}
+            if present:
+                df.write.mode("overwrite").partitionBy(*keys).parquet(os.path.join(self._path(name), f"batch_id={batch_id}"))
+            df.unpersist()
             touched |= {b for b in present if b >= 0}
-        batch.unpersist()
 
-        all_orders = self.landed_orders(batch_id)
+        all_orders = self.landed_orders(batch_id).persist()
         fences_now = self._fences_row(all_orders)
         moved = fences_now != self._previous_fences(batch_id)
-        self.spark.createDataFrame(fences_now, "amount string, lower_fence double, upper_fence double").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(self._path("fences"), f"batch_id={batch_id}"))
-        if not touched and not moved:
-            return
-        self._rebuild(None if moved else sorted(touched), self.landed_events(batch_id), all_orders)
+        self.spark.createDataFrame(fences_now, FENCES).write.mode("overwrite").parquet(
+            os.path.join(self._path("fences"), f"batch_id={batch_id}")
+        )
+        if touched or moved:
+            self._rebuild(None if moved else sorted(touched), self.landed_times(batch_id), all_orders, fences_now)
+        all_orders.unpersist()
 
     def start(
         self,
@@ -185,6 +187,8 @@ class SessionMartStream:
         available_now: bool = True,
     ) -> StreamingQuery:
         """Initialize the mart if needed and start the upserting stream."""
+        # Every rebuild reads the visits.
+        self.sessions = materialize(self.sessions, "stream-visits")
         self.initialize()
         writer = (
             arrivals(events_stream, orders_stream)

@@ -115,3 +115,18 @@ def test_session_mart_stream_equals_batch_mart(spark, scratch):
     streamed = mart.read()
     assert streamed.count() == batch.count() == 3
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_actions_land_as_one_row_per_visit_and_batch(spark, scratch):
+    ev_feed, od_feed = os.path.join(scratch, "events"), os.path.join(scratch, "orders")
+    os.makedirs(ev_feed)
+    os.makedirs(od_feed)
+    _drop(spark, EVENTS_FIRST, "session_events", ev_feed, "e1", 1_000_000)
+    _drop(spark, EVENTS_SECOND, "session_events", ev_feed, "e2", 2_000_000)
+    sessions = cleaning.clean_sessions(spark.createDataFrame(SESSIONS, RAW_SCHEMAS["web_sessions"]))
+    mart = SessionMartStream(spark, sessions, os.path.join(scratch, "out"), buckets=4)
+    mart.start(_stream(spark, ev_feed, "session_events"), _stream(spark, od_feed, "shop_orders"), os.path.join(scratch, "ckpt")).awaitTermination()
+    landed = mart.landed_times(9)
+    assert sorted((r.batch_id, r.session_id) for r in landed.collect()) == [(0, "s1"), (0, "s2"), (1, "s1"), (1, "s2"), (1, "s3"), (1, "zz")]
+    whole = marts.session_step_times(cleaning.clean_session_events(spark.createDataFrame(EVENTS_FIRST + EVENTS_SECOND, RAW_SCHEMAS["session_events"])))
+    assert sorted(map(tuple, marts.merge_step_times(landed).collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
