@@ -9,11 +9,13 @@ catalogues may be one array document or JSON Lines.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructField
 
+from checkoutlens.functions.columns import sum0
 from checkoutlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
@@ -74,13 +76,16 @@ def read_exports(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
 
 
 def column_profile(name: str, df: DataFrame) -> DataFrame:
-    """Rows, nulls and distinct other values of each column of a table."""
-    # A zero has one sign, as in comparisons.
-    text = lambda f: (F.col(f.name) + 0.0 if isinstance(f.dataType, DoubleType) else F.col(f.name)).cast("string")
-    cells = F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in df.schema.fields]))
-    per_value = df.select(cells).groupBy("column_name", "value").count()
-    found = per_value.groupBy("column_name").agg(
-        F.sum("count").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("nulls"), F.count("value").alias("distinct_values")
-    )
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    return names.join(found, "column_name", "left").fillna(0).select(F.lit(name).alias("table"), "column_name", "rows", "nulls", "distinct_values")
+    """Rows, nulls and distinct other values of each column of a table.  Each column is
+    counted by itself, so a task holds the values of one at a time."""
+
+    def one(field: StructField) -> DataFrame:
+        # A zero has one sign, as in comparisons.
+        value = F.col(field.name) + 0.0 if isinstance(field.dataType, DoubleType) else F.col(field.name)
+        per_value = df.groupBy(value.cast("string").alias("value")).agg(F.count("*").alias("n"))
+        return per_value.select(
+            F.lit(name).alias("table"), F.lit(field.name).alias("column_name"), sum0("n").alias("rows"),
+            sum0(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"), F.count("value").alias("distinct_values"),
+        )
+
+    return reduce(DataFrame.unionByName, map(one, df.schema.fields))

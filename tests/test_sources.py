@@ -64,3 +64,12 @@ def test_csv_values_survive_whatever_they_hold(spark, scratch):
     assert [r.campaign_name for r in rows] == names
     assert [r.daily_budget for r in rows] == [None, 1.5, None, None]
     assert [str(r.start_date) for r in rows] == ["2025-02-28", "None", "None", "None"]
+
+
+def test_profile_counts_each_column_by_itself(spark):
+    df = spark.createDataFrame([("x", 0.0), ("x", -0.0), (None, None)], "a string, b double")
+    profile = raw.column_profile("t", df)
+    assert [tuple(r) for r in profile.collect()] == [("t", "a", 3, 1, 1), ("t", "b", 3, 1, 1)]
+    # Cells of several columns in one list would meet in the memory of a task.
+    assert "Generate" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in raw.column_profile("t", df.where("false")).collect()] == [("t", "a", 0, 0, 0), ("t", "b", 0, 0, 0)]
