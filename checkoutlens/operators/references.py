@@ -18,6 +18,8 @@ REFERENCES = (
     ("shop_orders", "session_id", "web_sessions"), ("shop_orders", "user_id", "shoppers"),
     ("order_items", "order_id", "shop_orders"), ("order_items", "product_id", "products"),
 )
+# Most keys that are sent to every task.
+BROADCAST_KEYS = 200_000
 _NAMES = ("table", "column_name", "target")
 
 
@@ -51,10 +53,12 @@ def relationship_audit(values: DataFrame) -> DataFrame:
 def unmatched_rows(tables: Mapping[str, DataFrame], values: DataFrame) -> DataFrame:
     """The rows whose key names nothing, as JSON, with the reference that failed."""
     lost = values.where("value is not null and found = 0")
+    # Mostly few keys are lost, and the tables need not be shuffled to find their rows.
+    join = "broadcast" if lost.count() <= BROADCAST_KEYS else "merge"
 
     def one(table: str, column: str, target: str) -> DataFrame:
         keys = lost.where((F.col("table") == table) & (F.col("column_name") == column)).select(F.col("value").alias(column))
         names = [F.lit(v).alias(name) for name, v in zip(_NAMES, (table, column, target))]
-        return tables[table].join(keys, column, "left_semi").select(*names, F.to_json(F.struct("*")).alias("row"))
+        return tables[table].join(keys.hint(join), column, "left_semi").select(*names, F.to_json(F.struct("*")).alias("row"))
 
     return reduce(DataFrame.unionByName, [one(*r) for r in REFERENCES])

@@ -2,8 +2,9 @@
 
 import duckdb
 
-from checkoutlens.operators import relations
+from checkoutlens.operators import references, relations
 from checkoutlens.plans import jobs
+from checkoutlens.plans.pipeline import ShopPipeline
 from checkoutlens.sources.schemas import DIM_USERS, FACT_ORDERS, FACT_SESSIONS
 
 
@@ -56,3 +57,19 @@ def test_tables_are_known_by_name_and_replaced(spark, small_dir, odd_dir, scratc
         audit = jobs.relationship_audit(spark, folder, scratch)
         quarantine = spark.read.parquet(f"{scratch}/unmatched_references")
         assert quarantine.count() == audit.agg({"unmatched": "sum"}).first()[0] > 0
+
+
+def test_rows_of_few_lost_keys_are_found_without_a_shuffle_of_the_tables(spark, small_dir, monkeypatch):
+    tables = ShopPipeline(spark, small_dir).clean
+    values = references.reference_values(tables).localCheckpoint()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = references.unmatched_rows(tables, values)
+        assert "SortMergeJoin" not in few._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(references, "BROADCAST_KEYS", 0)
+        many = references.unmatched_rows(tables, values)
+        assert "SortMergeJoin" in many._jdf.queryExecution().executedPlan().toString()
+        assert sorted(few.collect()) == sorted(many.collect()) != []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
