@@ -9,7 +9,7 @@ from functools import lru_cache
 from struct import pack
 
 # Memory for words seen lately: the newer half moves over the older one when full.
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 32 << 20
 # What an entry takes beside its word and ids.
 _ENTRY_BYTES = 160
 # Letters that are lower case and in normal form.
@@ -32,6 +32,24 @@ def _letter_bytes() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=2)
+def _tokenizers(path: str) -> tuple:
+    """The whole tokenizer of a vocabulary file and the one of its plain byte strings,
+    once per Python worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tiktoken import Encoding
+    from tokenizers import Tokenizer
+
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    of, plain = _letter_bytes(), {}
+    for token, i in vocabulary.items():
+        core = token.removesuffix("</w>")
+        if not token.startswith("<|"):
+            plain[bytes(of[c] for c in core) + b" " * (core != token)] = i
+    return Tokenizer.from_file(path), Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=plain, special_tokens={})
+
+
 class WordEncoder:
     """Encodes texts word by word with a byte-level vocabulary whose last token of a word ends in ``</w>``.
 
@@ -43,19 +61,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tiktoken import Encoding
-        from tokenizers import Tokenizer
-
-        self.full = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        of, plain = _letter_bytes(), {}
-        for token, i in vocabulary.items():
-            core = token.removesuffix("</w>")
-            if not token.startswith("<|"):
-                plain[bytes(of[c] for c in core) + b" " * (core != token)] = i
-        self.plain = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=plain, special_tokens={})
+        self.full, self.plain = _tokenizers(path)
         self.words: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         self.held = 0
@@ -86,7 +92,7 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder of a vocabulary file, one per Python worker."""
+    """An encoder of a vocabulary file.  The words it has seen go with it, so a worker
+    that waits for its next task holds no more than the vocabulary."""
     return WordEncoder(path)

@@ -215,3 +215,11 @@ def test_word_encoder_gives_the_ids_of_the_whole_tokenizer():
     for text in texts:
         ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
         assert ids == encoder.full.encode(text, add_special_tokens=False).ids
+
+
+def test_encoders_share_the_vocabulary_but_not_the_words_they_have_seen():
+    path = tokenizer_path("word_bpe_49k.json")
+    first = word_encoder(path)
+    first.encode(b"words of an earlier task")
+    second = word_encoder(path)
+    assert first.words and not second.words and second.full is first.full
