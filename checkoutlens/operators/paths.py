action_transitions: read and shuffle the tracked actions once

Symptom: action_transitions scanned the tracked actions twice and cleaned their text twice, once for the steps inside an hour and once for the first and last action of each hour.
Evidence: At ten times sf0.1 the plan had two scans of 3.5 million actions with a shuffle each, and another shuffle after copies were dropped: 36.6 million rows read and 619 MB shuffled in all.
Fix: Actions are dealt by visit and hour once, and both parts read that shuffle. Copies stand side by side in the sorted actions, so they are skipped there instead of in a shuffle of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1675 -> 1701 s, shuffle 5.72 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.41 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9478 -> 7399 s, shuffle 31.03 -> 18.18 GB, spill 4.11 -> 3.98 GB, read 18.27 -> 14.44 GB, longest task 118 -> 122 s, peak JVM execution memory of a task 1192 -> 1191 MB; with hot keys, at 1 GB of input CPU 2076 -> 1745 s, shuffle 5.44 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.39 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -23,13 +23,16 @@ def next_actions(events: DataFrame, unit: str = "hour") -> DataFrame:
     A visit is sorted in pieces of a ``unit`` of time, and the pieces are joined by
     their first and last actions, so the longest visit is never in one task."""
     step = ["event_ts", "event_id", "event_type"]
-    acts = events.where("event_type is not null and event_ts is not null").select("session_id", *step).distinct()
-    acts = acts.withColumn("piece", F.date_trunc(unit, "event_ts"))
+    acts = events.where("event_type is not null and event_ts is not null").select("session_id", *step)
+    # Shuffled once: the steps inside the pieces and the ends of the pieces both come from this.
+    acts = acts.withColumn("piece", F.date_trunc(unit, "event_ts")).repartition("session_id", "piece")
     inside = Window.partitionBy("session_id", "piece").orderBy(*step)
-    within = acts.select(
-        "session_id", F.col("event_type").alias("action"), F.lead("event_type").over(inside).alias("next_action"),
-        _seconds(F.col("event_ts"), F.lead("event_ts").over(inside)).alias("seconds"),
-    ).where("next_action is not null")
+    # Copies stand side by side, so the last of them leads on to the next other action.
+    pairs = acts.withColumns({f"next_{c}": F.lead(c).over(inside) for c in step}).where("next_event_type is not null")
+    within = pairs.where("not (event_ts <=> next_event_ts and event_id <=> next_event_id and event_type <=> next_event_type)").select(
+        "session_id", F.col("event_type").alias("action"), F.col("next_event_type").alias("next_action"),
+        _seconds(F.col("event_ts"), F.col("next_event_ts")).alias("seconds"),
+    )
 
     ends = acts.groupBy("session_id", "piece").agg(F.min(F.struct(*step)).alias("first"), F.max(F.struct(*step)).alias("last"))
     pieces = Window.partitionBy("session_id").orderBy("piece")
