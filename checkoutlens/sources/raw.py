@@ -80,9 +80,8 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
     counted by itself, so a task holds the values of one at a time."""
 
     def one(field: StructField) -> DataFrame:
-        # A zero has one sign, as in comparisons.
-        value = F.col(field.name) + 0.0 if isinstance(field.dataType, DoubleType) else F.col(field.name)
-        per_value = df.groupBy(value.cast("string").alias("value")).agg(F.count("*").alias("n"))
+        # In their own type, values are smaller than as text.  Both zeros are one value.
+        per_value = df.groupBy(F.col(field.name).alias("value")).agg(F.count("*").alias("n"))
         return per_value.select(
             F.lit(name).alias("table"), F.lit(field.name).alias("column_name"), sum0("n").alias("rows"),
             sum0(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"), F.count("value").alias("distinct_values"),

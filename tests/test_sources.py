@@ -1,5 +1,6 @@
 """Sources and sinks: CSV and JSON inputs, and exact round trips of the marts."""
 
+import datetime as dt
 import json
 import os
 
@@ -73,3 +74,11 @@ def test_profile_counts_each_column_by_itself(spark):
     # Cells of several columns in one list would meet in the memory of a task.
     assert "Generate" not in profile._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in raw.column_profile("t", df.where("false")).collect()] == [("t", "a", 0, 0, 0), ("t", "b", 0, 0, 0)]
+
+
+def test_profile_groups_values_in_their_own_type(spark):
+    rows = [(dt.datetime(2025, 1, 1, 0, 0, 0, 1), 1.0, 7), (dt.datetime(2025, 1, 1, 0, 0, 0, 2), float("nan"), 7), (None, float("nan"), None)]
+    profile = raw.column_profile("t", spark.createDataFrame(rows, "a timestamp_ntz, b double, c bigint"))
+    assert [tuple(r) for r in profile.collect()] == [("t", "a", 3, 1, 2), ("t", "b", 3, 0, 2), ("t", "c", 3, 1, 1)]
+    # As text, times and numbers take more memory and shuffle.
+    assert "as string" not in profile._jdf.queryExecution().optimizedPlan().toString()
