@@ -9,7 +9,8 @@ mart equals the batch mart row for row.
 
 Both streams land first, under the batch id.  Actions land as the first and last
 times of each visit, partitioned by bucket, so a rebuild reads a row per visit and
-batch of the buckets it replaces.  Capping uses fences over every
+batch of the buckets it replaces (or a few, if the batch spells the visit's id in
+several ways).  Capping uses fences over every
 order landed so far: when a batch moves the fences, every bucket is rebuilt,
 because every capped amount may change.  A batch replayed after a stop
 rewrites its own landing folders and the same buckets from the same inputs,
@@ -71,6 +72,14 @@ def arrivals(events_stream: DataFrame, orders_stream: DataFrame) -> DataFrame:
     return ev.unionByName(od)
 
 
+def arrived_times(batch: DataFrame) -> DataFrame:
+    """The step times of the visits whose actions are in ``batch``.  Ids are normalized
+    after the actions are reduced to visits, so once per visit and not per action."""
+    events = batch.where(F.col("kind") == "event").select(*EVENT_COLUMNS)
+    events = events.withColumn("event_type", normalize_text("event_type"))
+    return normalize_string_columns(marts.session_step_times(events))
+
+
 class SessionMartStream:
     """The upserting session mart under ``out_dir``, for cleaned visits."""
 
@@ -132,7 +141,9 @@ class SessionMartStream:
         with no actions or orders yet.  Skipped when the mart exists."""
         if read_if_written(lambda: self.spark.read.parquet(self._path("mart"))) is not None:
             return
-        self._rebuild(None, self.spark.createDataFrame([], TIME_SCHEMA), self.spark.createDataFrame([], ORDER_SCHEMA), [])
+        # Known to be empty when planned, so the visits are not shuffled to join them.
+        times, orders = (self.spark.createDataFrame([], schema).limit(0) for schema in (TIME_SCHEMA, ORDER_SCHEMA))
+        self._rebuild(None, times, orders, [])
 
     def _fences_row(self, orders: DataFrame) -> list:
         return sorted(tuple(r) for r in outliers.iqr_fences(orders).select("amount", "lower_fence", "upper_fence").collect())
@@ -151,18 +162,17 @@ class SessionMartStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land the batch, then rebuild the buckets it touches (all buckets
         when the fences moved)."""
-        events = normalize_string_columns(batch.where(F.col("kind") == "event").select(*EVENT_COLUMNS))
-        times = self._by_bucket(marts.session_step_times(events))
+        times = self._by_bucket(arrived_times(batch))
         # Orders land raw: exact copies are dropped over the whole history
         # before text is normalized, as the batch cleaning does.
         orders = batch.where(F.col("kind") == "order").select(
             *[F.col(f"o_{f.name}").alias(f.name) for f in ORDER_SCHEMA.fields]
         )
         touched: set[int] = set()
-        for name, df, keys in (("times", times, ["bucket"]), ("orders", orders, [])):
+        order_bucket = bucket_of(normalize_text("session_id"), self.buckets)
+        for name, df, bucket, keys in (("times", times, F.col("bucket"), ["bucket"]), ("orders", orders, order_bucket, [])):
             df = df.persist()
             # At most ``buckets + 1`` values: safe to bring to the driver.
-            bucket = bucket_of(normalize_text("session_id"), self.buckets)
             present = {r[0] for r in df.select(bucket.alias("bucket")).distinct().collect()}
             if present:
                 df.write.mode("overwrite").partitionBy(*keys).parquet(os.path.join(self._path(name), f"batch_id={batch_id}"))

@@ -6,7 +6,7 @@ import os
 from checkoutlens.operators import cleaning, marts, outliers
 from checkoutlens.sources.schemas import RAW_SCHEMAS
 from checkoutlens.streaming.funnel_counts import read_funnel_counts, start_funnel_counts
-from checkoutlens.streaming.session_mart import SessionMartStream
+from checkoutlens.streaming.session_mart import SessionMartStream, arrived_times
 
 T0 = dt.datetime(2024, 5, 6, 9, 0, 0)
 
@@ -130,3 +130,14 @@ def test_actions_land_as_one_row_per_visit_and_batch(spark, scratch):
     assert sorted((r.batch_id, r.session_id) for r in landed.collect()) == [(0, "s1"), (0, "s2"), (1, "s1"), (1, "s2"), (1, "s3"), (1, "zz")]
     whole = marts.session_step_times(cleaning.clean_session_events(spark.createDataFrame(EVENTS_FIRST + EVENTS_SECOND, RAW_SCHEMAS["session_events"])))
     assert sorted(map(tuple, marts.merge_step_times(landed).collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+def test_ids_are_normalized_once_per_visit(spark):
+    rows = [("event", "S1 ", "Purchase", _t(9)), ("event", "s1", "purchase ", _t(5)), ("event", "s1", None, _t(20)), ("event", None, "search", _t(1)), ("event", "s2", "purchase", None), ("order", None, None, None)]
+    times = arrived_times(spark.createDataFrame(rows, "kind string, session_id string, event_type string, event_ts timestamp_ntz"))
+    merged = {r.session_id: (r.first_purchase_ts, r.last_event_ts) for r in marts.merge_step_times(times).collect()}
+    assert merged == {"s1": (_t(5), _t(20)), None: (None, _t(1))}
+    # The plan's first line is the aggregate with its result; what is done to each action stands below.
+    result, *per_action = times._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert result.startswith("Aggregate") and "regexp_replace(session_id" in result
+    assert "regexp_replace(session_id" not in "".join(per_action)
